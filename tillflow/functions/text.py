@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A readable money amount: optional minus, digits, optional point with up to two digits.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+# A readable money amount: optional minus, digits, optional point with up to two digits
+# (\z is the absolute end of input; $ would also accept a trailing line break).
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 
 # Default run time of batch jobs when the caller gives none.
 DEFAULT_NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
