@@ -435,3 +435,21 @@ def test_stream_dedup(spark, tables):
     assert set(ids) == {m["id"] for m in deduped if m["id"] is not None}
     assert max(ids.values(), default=1) == 1
     assert sum(r["id"] is None for r in rows_) == sum(m["id"] is None for m in deduped)
+
+
+def test_dedup_event_time_horizon(spark, tables):
+    by_id = defaultdict(dict)
+    want = {}
+    for m in model.envelope(tables["messages"]):
+        uid = model.usable_id(m)
+        if uid is None:
+            want[m["message_id"]] = dict(message_id=m["message_id"], publish_time=m["publish_time"], id=None)
+        else:
+            by_id[uid][m["message_id"]] = m["publish_time"]
+    for uid, deliveries in by_id.items():
+        previous = None
+        for message_id, time in sorted(deliveries.items(), key=lambda kv: (kv[1], kv[0])):
+            if previous is None or (time - previous) > dt.timedelta(minutes=10):
+                want[message_id] = dict(message_id=message_id, publish_time=time, id=uid)
+            previous = time
+    check(q.dedup_event_time_horizon(spark, tables["dir"]), list(want.values()))

@@ -269,3 +269,23 @@ def test_route_keeps_every_row(spark):
     assert routed.count() == len(payloads)
     assert tx.valid(routed).count() + tx.rejected(routed).count() == len(payloads)
     assert routed.where(F.col("reject_reason").isNull()).count() == 1
+
+
+def test_event_time_horizon(spark):
+    from tillflow.operators.dedup import dedup_within_event_time
+
+    payload = docs.document()
+    minute = 60
+    rows = [
+        docs.message("a0", payload, {"id": "a"}, seconds=0),
+        docs.message("a1", payload, {"id": "a"}, seconds=9 * minute),  # within ten minutes of a0
+        docs.message("a2", payload, {"id": "a"}, seconds=18 * minute),  # within ten minutes of a1: still a repeat
+        docs.message("a3", payload, {"id": "a"}, seconds=28 * minute + 1),  # quiet for over ten minutes: passes
+        docs.message("a4", payload, {"id": "a"}, seconds=38 * minute + 1),  # exactly ten minutes later: repeat
+        docs.message("b0", payload, {"id": "b"}, seconds=5),
+        docs.message("b1", payload, {"id": "b"}, seconds=5),  # same time, larger message id: repeat
+        docs.message("n0", payload, None, seconds=0),
+        docs.message("n0", payload, None, seconds=0),
+    ]
+    got = sorted(r["message_id"] for r in dedup_within_event_time(frame(spark, rows)).collect())
+    assert got == ["a0", "a3", "b0", "n0"]

@@ -9,10 +9,11 @@ that an id can never collide with a message id.  Payloads are not compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_HORIZON = "10 minutes"
+DEFAULT_HORIZON_SECONDS = 600
 
 
 def usable_id(attributes: str = "attributes") -> Column:
@@ -66,6 +67,41 @@ def dedup_by_id_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> D
     )
 
 
+def dedup_within_event_time(messages: DataFrame, horizon_seconds: float = DEFAULT_HORIZON_SECONDS) -> DataFrame:
+    """Batch deduplication by id within an event-time horizon on publish_time.
+
+    A delivery is a repeat when another delivery of the same id was
+    published at most ``horizon_seconds`` before it (at the same time, the
+    smaller message id comes first); an id unseen for longer than the horizon
+    is forgotten, and its next delivery passes again.  Deliveries without a
+    usable id all pass; rows repeating a message id are one delivery.
+
+    Exact and skew-proof without ordering a whole id: deliveries in one time
+    bucket, one horizon wide, are less than a horizon apart, so only the
+    first delivery of each (id, bucket) can survive, and it survives when the
+    previous non-empty bucket's last delivery is more than a horizon earlier.
+    Buckets are folded by an aggregate; only the per-bucket summaries, whose
+    number is bounded by time span over horizon, are ordered per id.
+    """
+    horizon_micros = int(round(horizon_seconds * 1_000_000))
+    columns = messages.columns
+    with_id = messages.withColumn("id", usable_id())
+    keyed = with_id.where(F.col("id").isNotNull()).withColumn("_t", F.unix_micros("publish_time"))
+    buckets = keyed.groupBy("id", F.floor(F.col("_t") / F.lit(horizon_micros)).alias("_bucket")).agg(
+        F.min_by(F.struct(*columns), F.struct("publish_time", "message_id")).alias("_row"),
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+    )
+    previous = F.lag("_last").over(Window.partitionBy("id").orderBy("_bucket"))
+    survivors = (
+        buckets.withColumn("_previous", previous)
+        .where(F.col("_previous").isNull() | (F.col("_first") - F.col("_previous") > F.lit(horizon_micros)))
+        .select("_row.*", "id")
+    )
+    without_id = with_id.where(F.col("id").isNull()).dropDuplicates(["message_id"])
+    return survivors.unionByName(without_id)
+
+
 def dedup_by_event_time(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
     """Streaming deduplication within an event-time horizon on publish_time.
 

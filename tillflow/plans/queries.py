@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import DEFAULT_NOW
-from tillflow.operators.dedup import dedup_by_event_time, dedup_by_id, dedup_by_id_stream
+from tillflow.operators.dedup import dedup_by_id, dedup_by_id_stream, dedup_within_event_time
 from tillflow.operators.history import dead_letters as dead_letter_rows
 from tillflow.operators.history import event_history as event_history_rows
 from tillflow.operators.history import tier_history as tier_history_rows
@@ -148,19 +148,8 @@ def dedup_by_id_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_event_time_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming dedup within a ten-minute event-time horizon on publish_time; the sink read back."""
-    run = run_folder(spark, "dedup_event_time_horizon")
-    stream = to_envelope(_stream_of(spark, data_dir, "pos_messages", MESSAGE_TABLE))
-    deduped = dedup_by_event_time(stream).select("message_id", "publish_time", "id")
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run_stream(query)
-    return spark.read.parquet(f"{run}/out").select("message_id", "publish_time", "id")
+    """Dedup by id within a ten-minute event-time horizon on publish_time."""
+    return dedup_within_event_time(messages(spark, data_dir)).select("message_id", "publish_time", "id")
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,29 +98,27 @@ def duplicate_ids(messages: DataFrame) -> DataFrame:
 def redeliveries_beyond_horizon(messages: DataFrame, horizon_seconds: float = 600.0) -> DataFrame:
     """Ids whose consecutive deliveries were published further apart than the horizon.
 
-    Repeats of one message id are removed first; gaps are taken between
-    consecutive distinct deliveries in publish order, in seconds with
-    microsecond precision.
+    Gaps are taken between consecutive distinct deliveries in publish order,
+    in seconds with microsecond precision; only gaps beyond the horizon are
+    reported, and such a gap always spans two time buckets one horizon wide
+    (two deliveries in one bucket are less than a horizon apart).  So the
+    deliveries are first folded per (id, bucket) into their earliest and
+    latest time by an aggregate, and only these summaries are ordered per
+    id.  Their number is bounded by the time span over the horizon, however
+    many deliveries one id has, so no task ever holds a hot id's deliveries.
     """
-    deliveries = _deliveries_with_id(messages).dropDuplicates(["message_id"])
-    ordered = Window.partitionBy("id").orderBy("publish_time", "message_id")
-    gaps = deliveries.select(
-        "id",
-        "message_id",
-        (
-            (F.unix_micros("publish_time") - F.lag(F.unix_micros("publish_time")).over(ordered)).cast("double")
-            / F.lit(1_000_000.0)
-        ).alias("gap"),
-    )
-    return (
-        gaps.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.max("gap").alias("max_gap_seconds"),
-            F.count(F.when(F.col("gap") > F.lit(horizon_seconds), 1)).alias("beyond"),
-        )
-        .where(F.col("max_gap_seconds") > F.lit(horizon_seconds))
+    horizon_micros = int(round(horizon_seconds * 1_000_000))
+    deliveries = _deliveries_with_id(messages).withColumn("_t", F.unix_micros("publish_time"))
+    buckets = deliveries.groupBy("id", F.floor(F.col("_t") / F.lit(horizon_micros)).alias("_bucket")).agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last")
     )
+    ordered = Window.partitionBy("id").orderBy("_bucket")
+    gaps = buckets.select(
+        "id", ((F.col("_first") - F.lag("_last").over(ordered)).cast("double") / F.lit(1_000_000.0)).alias("gap")
+    ).where(F.col("gap") > F.lit(horizon_seconds))
+    beyond = gaps.groupBy("id").agg(F.max("gap").alias("max_gap_seconds"), F.count(F.lit(1)).alias("beyond"))
+    counts = deliveries.groupBy("id").agg(F.count_distinct("message_id").alias("deliveries"))
+    return beyond.join(counts, "id").select("id", "deliveries", "max_gap_seconds", "beyond")
 
 
 # ---------------------------------------------------------------- documents
