@@ -453,3 +453,31 @@ def test_dedup_event_time_horizon(spark, tables):
                 want[message_id] = dict(message_id=message_id, publish_time=time, id=uid)
             previous = time
     check(q.dedup_event_time_horizon(spark, tables["dir"]), list(want.values()))
+
+
+def _record_messages(tables):
+    records = {}
+    for r in tables["records"]:
+        attrs = {}
+        for h in r["headers"] or []:
+            attrs[h["key"]] = None if h["value"] is None else bytes(h["value"]).decode("utf-8", errors="replace")
+        mid = f"{r['topic']}:{r['partition']}:{r['offset']}"
+        records[mid] = dict(
+            message_id=mid,
+            publish_time=model.naive_utc(r["timestamp"]),
+            attributes=attrs,
+            payload=None if r["value"] is None else bytes(r["value"]),
+        )
+    return list(records.values())
+
+
+def test_broker_stream_job(spark, tables):
+    routed = [model.route(m) for m in model.dedup(_record_messages(tables))]
+    events = _without_time([model.event_row(m) for m in routed if m["reason"] is None], "processedTime")
+    check(q.broker_stream_job(spark, tables["dir"]).drop("processedTime"), events)
+
+
+def test_drop_folder_stream_job(spark, tables):
+    routed = [model.route(dict(m, id=None)) for m in _file_messages(tables)]
+    events = _without_time([model.event_row(m) for m in routed if m["reason"] is None], "processedTime")
+    check(q.drop_folder_stream_job(spark, tables["dir"]).drop("processedTime"), events)

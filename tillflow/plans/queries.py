@@ -34,7 +34,6 @@ from tillflow.operators import transactions as tx
 from tillflow.plans import reports
 from tillflow.plans.batch import Targets, run_batch_job
 from tillflow.schemas import (
-    BROKER_RECORDS,
     DEAD_LETTERS,
     DOCUMENT_FILES,
     ENVELOPE,
@@ -49,10 +48,10 @@ from tillflow.sinks.tables import append_event_history as append_events
 from tillflow.sinks.tables import append_tier_history as append_tiers
 from tillflow.sinks.tables import read_table
 from tillflow.sources.broker import broker_records_envelope as broker_envelope
-from tillflow.sources.broker import read_broker_records, records_to_envelope
+from tillflow.sources.broker import read_broker_records
 from tillflow.sources.files import document_files as files_to_messages
 from tillflow.sources.messages import read_message_table, to_envelope
-from tillflow.streaming.job import PipelineConfig, start_pipeline
+from tillflow.streaming.job import PipelineConfig, run_pipeline, start_pipeline
 
 NOW = DEFAULT_NOW
 
@@ -336,33 +335,43 @@ def drop_folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming jobs
 
 
-def _stream_job(spark: SparkSession, name: str, stream: DataFrame, prepared=None, prefix: str = "pos") -> PipelineConfig:
+def _config(spark: SparkSession, name: str, data_dir: str, table: str, kind: str, prefix: str) -> PipelineConfig:
     run = run_folder(spark, name)
-    config = PipelineConfig(warehouse=f"{run}/warehouse", checkpoint=f"{run}/checkpoint", table_prefix=prefix)
-    _run_stream(start_pipeline(stream, config, prepared, available_now=True))
-    return config
+    return PipelineConfig(
+        warehouse=f"{run}/warehouse",
+        checkpoint=f"{run}/checkpoint",
+        table_prefix=prefix,
+        source=data_dir,
+        source_kind=kind,
+        file_pattern=f"{table}.parquet",
+    )
 
 
 def loyalty_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = to_envelope(_stream_of(spark, data_dir, "pos_messages", MESSAGE_TABLE))
-    config = _stream_job(spark, "loyalty_stream_job", stream)
+    """The continuous job over the message table, run until the table is read; event history read back."""
+    config = _config(spark, "loyalty_stream_job", data_dir, "pos_messages", "messages", "pos")
+    _run_stream(run_pipeline(spark, config, available_now=True))
     return read_table(spark, config.targets.event_history, EVENT_HISTORY)
 
 
 def keyed_loyalty_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepare_responses(responses(spark, data_dir)).checkpoint(eager=True)
-    stream = to_envelope(_stream_of(spark, data_dir, "pos_messages", MESSAGE_TABLE))
-    config = _stream_job(spark, "keyed_loyalty_stream_job", stream, prepared)
+    """The continuous job with per-barcode loyalty responses; tier history read back."""
+    config = _config(spark, "keyed_loyalty_stream_job", data_dir, "pos_messages", "messages", "pos")
+    _run_stream(run_pipeline(spark, config, responses(spark, data_dir), available_now=True))
     return read_table(spark, config.targets.tier_history, TIER_HISTORY)
 
 
-def drop_folder_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = files_to_messages(_stream_of(spark, data_dir, "order_files", DOCUMENT_FILES))
-    config = _stream_job(spark, "drop_folder_stream_job", stream)
+def broker_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second deployment: broker records in, its own table prefix; event history read back."""
+    config = _config(spark, "broker_stream_job", data_dir, "stream_records", "broker", "broker")
+    _run_stream(run_pipeline(spark, config, available_now=True))
     return read_table(spark, config.targets.event_history, EVENT_HISTORY)
 
 
-def broker_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = records_to_envelope(_stream_of(spark, data_dir, "stream_records", BROKER_RECORDS))
-    config = _stream_job(spark, "broker_stream_job", stream, prefix="broker")
+def drop_folder_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job fed by a stream of drop-folder file rows; event history read back."""
+    run = run_folder(spark, "drop_folder_stream_job")
+    config = PipelineConfig(warehouse=f"{run}/warehouse", checkpoint=f"{run}/checkpoint", table_prefix="files")
+    stream = files_to_messages(_stream_of(spark, data_dir, "order_files", DOCUMENT_FILES))
+    _run_stream(start_pipeline(stream, config, available_now=True))
     return read_table(spark, config.targets.event_history, EVENT_HISTORY)

@@ -4,6 +4,7 @@ from tillflow.sources.broker import (
     broker_record_stream,
     broker_records_envelope,
     headers_to_attributes,
+    kafka_record_stream,
     read_broker_records,
     records_to_envelope,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "document_file_stream",
     "document_files",
     "headers_to_attributes",
+    "kafka_record_stream",
     "message_stream",
     "read_broker_records",
     "read_document_files",

@@ -1,5 +1,12 @@
 """Streaming: the continuous job with checkpointed dedup state and replay-safe writes."""
 
-from tillflow.streaming.job import PipelineConfig, start_pipeline, write_micro_batch
+from tillflow.streaming.job import (
+    SOURCE_KINDS,
+    PipelineConfig,
+    open_source,
+    run_pipeline,
+    start_pipeline,
+    write_micro_batch,
+)
 
-__all__ = ["PipelineConfig", "start_pipeline", "write_micro_batch"]
+__all__ = ["SOURCE_KINDS", "PipelineConfig", "open_source", "run_pipeline", "start_pipeline", "write_micro_batch"]
