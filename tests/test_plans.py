@@ -61,3 +61,21 @@ def test_scan_reads_only_needed_columns(spark, odd_dir):
 def test_constant_response_is_folded(spark, odd_dir):
     text = plan_text(q.tier_history(spark, odd_dir))
     assert text.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_job_frame_parses_each_payload_once(spark, odd_dir, keyed):
+    from tillflow.operators.dedup import dedup_by_id
+    from tillflow.operators.loyalty import prepare_responses
+    from tillflow.plans.batch import process_messages
+
+    prepared = prepare_responses(q.responses(spark, odd_dir)) if keyed else None
+    outputs = process_messages(dedup_by_id(q.messages(spark, odd_dir)), prepared_responses=prepared, cache=False)
+    text = plan_text(outputs.cached)
+    assert text.count("parseJson") == (2 if keyed else 1)  # the payload, plus the responses when keyed
+    assert "parseJson(invoke(cast(payload" in text
+    assert text.count("parseJson(invoke(cast(payload") == 1
+
+
+def test_routing_balance_parses_once(spark, odd_dir):
+    assert plan_text(q.routing_balance(spark, odd_dir)).count("parseJson") == 1

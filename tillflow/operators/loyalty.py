@@ -104,25 +104,33 @@ def prepare_responses(responses: DataFrame) -> DataFrame:
 
 
 def enrich_loyalty_keyed(
-    valid: DataFrame, prepared: DataFrame, now: dt.datetime | Column | None = None, on: str = "barcode"
+    rows: DataFrame, prepared: DataFrame, now: dt.datetime | Column | None = None, on: str = "barcode"
 ) -> DataFrame:
-    """Each valid row gets the prepared response of its barcode; rows without one keep ''.
+    """Each row gets the prepared response of its barcode; rows without one keep ''.
 
     ``prepared`` comes from ``prepare_responses`` and holds at most one row
-    per barcode, so the left join neither drops nor repeats a transaction.  A
-    NULL barcode matches nothing.  Spark chooses a broadcast only when the
-    measured size of the prepared side is under the broadcast threshold and
-    a shuffle join otherwise; adaptive execution splits a skewed barcode.
+    per barcode, so the left join neither drops nor repeats a row.  A NULL
+    barcode matches nothing.  Rows that cannot match (NULL barcode, or
+    rejected messages passing through) are keyed by their own message_id in
+    a key space no barcode uses, so they spread over all partitions instead of
+    piling into the one partition that NULL keys hash to.  Spark chooses a
+    broadcast only when the measured size of the prepared side is under the
+    broadcast threshold and a shuffle join otherwise; adaptive execution
+    splits a skewed barcode.
     """
-    joined = valid.join(
-        prepared.withColumnRenamed("barcode", "_response_key"), F.col(on) == F.col("_response_key"), "left"
+    lookup = F.when(F.col(on).isNotNull(), F.concat(F.lit("b:"), F.col(on))).otherwise(
+        F.concat(F.lit("m:"), F.col("message_id"))
     )
+    answers = prepared.select(F.concat(F.lit("b:"), F.col("barcode")).alias("_lookup"), *[
+        c for c in prepared.columns if c != "barcode"
+    ])
+    joined = rows.withColumn("_lookup", lookup).join(answers, "_lookup", "left")
     # A matched field that is a JSON null stays NULL; only unmatched rows default to ''.
-    matched = F.col("_response_key").isNotNull()
+    matched = F.col("fields_set").isNotNull()
     filled = joined.select(
-        *valid.columns,
+        *rows.columns,
         *[F.when(matched, F.col(name)).otherwise(F.lit("")).alias(name) for name in LOYALTY_FIELDS],
         F.when(matched, F.col("fields_set")).otherwise(F.lit(0)).alias("fields_set"),
         F.col("response").alias("loyalty_response"),
     )
-    return filled.select(*valid.columns, *_enriched_columns(now), "loyalty_response")
+    return filled.select(*rows.columns, *_enriched_columns(now), "loyalty_response")

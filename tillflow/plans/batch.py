@@ -15,9 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.dedup import dedup_by_id
-from tillflow.operators.history import dead_letters, event_history, tier_history, transaction_rows
+from tillflow.operators.history import dead_letters, event_history, tier_history
 from tillflow.operators.loyalty import enrich_loyalty_constant, enrich_loyalty_keyed
-from tillflow.operators.transactions import route_messages
+from tillflow.operators.transactions import (
+    HEADER_PATHS,
+    RECEIPT_PATHS,
+    header_field,
+    receipt_field,
+    route_messages,
+    sale_lines,
+)
 from tillflow.sinks.tables import append_dead_letters, append_event_history, append_tier_history
 
 
@@ -40,7 +47,11 @@ class Targets:
 
 @dataclass
 class Outputs:
-    """The three output frames of one run, sharing one cached routing result."""
+    """The three output frames of one run, projected from one routed frame.
+
+    ``cached`` is that frame: enriched valid rows and rejected messages, told
+    apart by ``reject_reason``; it is cached unless the caller asked not to.
+    """
 
     events: DataFrame
     tiers: DataFrame
@@ -51,6 +62,30 @@ class Outputs:
         self.cached.unpersist()
 
 
+def routed_rows(messages: DataFrame) -> DataFrame:
+    """Each message routed, in one projection of its single parse.
+
+    Valid rows carry the ten fields and the sale lines; rejected rows carry
+    the original attributes and payload instead.  Keeping both kinds in one
+    frame, rather than a union of two filtered branches, means every payload
+    is parsed exactly once.
+    """
+    routed = route_messages(messages)
+    ok = F.col("reject_reason").isNull()
+    carried = [c for c in ("arrival_time",) if c in messages.columns]
+    return routed.select(
+        "message_id",
+        "publish_time",
+        "reject_reason",
+        *carried,
+        *[F.when(ok, header_field(name)).alias(name) for name in HEADER_PATHS],
+        *[F.when(ok, receipt_field(name)).alias(name) for name in RECEIPT_PATHS],
+        F.when(ok, sale_lines()).alias("line_items"),
+        F.when(~ok, F.col("attributes")).alias("attributes"),
+        F.when(~ok, F.col("payload")).alias("payload"),
+    )
+
+
 def process_messages(
     messages: DataFrame,
     now: dt.datetime | Column | None = None,
@@ -59,25 +94,18 @@ def process_messages(
 ) -> Outputs:
     """Route deduplicated messages and build the three output frames.
 
-    Parsing happens once: one frame holds, per message, either the extracted
-    transaction with its loyalty fields (valid rows, payload dropped) or the
-    original message (rejected rows).  It is cached so that the three writes
-    read it instead of parsing again; executors that are lost recompute their
-    cached blocks from the input.
+    One frame holds, per message, either the extracted transaction with its
+    loyalty fields (valid rows, payload dropped) or the original message
+    (rejected rows).  It is cached so that the three writes read it instead
+    of parsing again; executors that are lost recompute their cached blocks
+    from the input.  With ``prepared_responses`` the loyalty lookup is a left
+    join on barcode, in which rejected rows simply find no match.
     """
-    routed = route_messages(messages)
-    carried = [c for c in ("arrival_time",) if c in messages.columns]
-    valid_rows = transaction_rows(routed.where(F.col("reject_reason").isNull()))
+    rows = routed_rows(messages)
     if prepared_responses is None:
-        enriched = enrich_loyalty_constant(valid_rows, now)
+        combined = enrich_loyalty_constant(rows, now)
     else:
-        enriched = enrich_loyalty_keyed(valid_rows, prepared_responses, now).drop("loyalty_response")
-    rejected_rows = routed.where(F.col("reject_reason").isNotNull()).select(
-        "message_id", "publish_time", "attributes", "payload", "reject_reason", *carried
-    )
-    combined = enriched.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(
-        rejected_rows, allowMissingColumns=True
-    )
+        combined = enrich_loyalty_keyed(rows, prepared_responses, now).drop("loyalty_response")
     if cache:
         combined = combined.persist(StorageLevel.MEMORY_AND_DISK)
     good = combined.where(F.col("reject_reason").isNull())

@@ -39,25 +39,30 @@ def reject_reason_counts(routed: DataFrame) -> DataFrame:
     )
 
 
-def routing_balance(
-    table: DataFrame, deduped: DataFrame, events: DataFrame, tiers: DataFrame, letters: DataFrame
-) -> DataFrame:
+def routing_balance(table: DataFrame, combined: DataFrame) -> DataFrame:
     """One row of counts that shows every deduplicated message landed in exactly one output.
 
-    Each count is its own aggregate; the single-row results are stacked and
-    folded into one row without a join.
+    ``table`` is the raw message table; ``combined`` is the one routed and
+    enriched frame that the three tables are projected from
+    (``tillflow.plans.batch.process_messages``): event and tier rows are its
+    valid rows, dead letters its rejected ones.  Counting that frame reads
+    each payload once instead of once per table.  The two single-row
+    aggregates are stacked and folded into one row without a join.
     """
     names = ("rows_in", "deliveries", "deduplicated", "event_rows", "tier_rows", "dead_letter_rows")
-    parts = [
-        table.agg(F.count(F.lit(1)).alias("rows_in"), F.count_distinct("message_id").alias("deliveries")),
-        deduped.agg(F.count(F.lit(1)).alias("deduplicated")),
-        events.agg(F.count(F.lit(1)).alias("event_rows")),
-        tiers.agg(F.count(F.lit(1)).alias("tier_rows")),
-        letters.agg(F.count(F.lit(1)).alias("dead_letter_rows")),
-    ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    is_valid = F.col("reject_reason").isNull()
+    stacked = table.agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count_distinct("message_id").alias("deliveries")
+    ).unionByName(
+        combined.agg(
+            F.count(F.lit(1)).alias("deduplicated"),
+            F.count(F.when(is_valid, 1)).alias("event_rows"),
+            # The tier projection is one row per enriched valid row, as the event projection is.
+            F.count(F.when(is_valid, 1)).alias("tier_rows"),
+            F.count(F.when(~is_valid, 1)).alias("dead_letter_rows"),
+        ),
+        allowMissingColumns=True,
+    )
     return stacked.agg(*[F.max(name).cast("bigint").alias(name) for name in names])
 
 
