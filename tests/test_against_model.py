@@ -481,3 +481,59 @@ def test_drop_folder_stream_job(spark, tables):
     routed = [model.route(dict(m, id=None)) for m in _file_messages(tables)]
     events = _without_time([model.event_row(m) for m in routed if m["reason"] is None], "processedTime")
     check(q.drop_folder_stream_job(spark, tables["dir"]).drop("processedTime"), events)
+
+
+def test_rejects_by_store_day(spark, tables):
+    groups = defaultdict(list)
+    for m in tables["routed"]:
+        store = (m["attributes"] or {}).get("store")
+        groups[(store, m["publish_time"].date())].append(m["reason"])
+    want = []
+    for (store, day), reasons in groups.items():
+        rejected = [r for r in reasons if r]
+        counts = Counter(rejected)
+        top = min(counts, key=lambda r: (-counts[r], r)) if counts else None
+        want.append(
+            dict(
+                store=store,
+                publish_day=day,
+                messages=len(reasons),
+                rejected=len(rejected),
+                reject_share=len(rejected) / len(reasons),
+                top_reason=top,
+            )
+        )
+    check(q.rejects_by_store_day(spark, tables["dir"]), want)
+
+
+def test_operator_day_activity(spark, tables):
+    events = [model.event_row(m) for m in tables["valid"]]
+    want = []
+    for (name, day), group in _sales(events, lambda r: (r["operatorname"], r["businessdaydate"])).items():
+        amounts = [model.money(r["tender_total"]) for r in group]
+        want.append(
+            dict(
+                operatorname=name,
+                businessdaydate=day,
+                transactions=len(group),
+                sale_lines=sum(len(r["line_items"]) for r in group),
+                tender_total=sum((a for a in amounts if a is not None), model.Decimal("0.00")),
+                unreadable_totals=sum(a is None for a in amounts),
+            )
+        )
+    check(q.operator_day_activity(spark, tables["dir"]), want)
+
+
+def test_loyalty_lookup_latency(spark, tables):
+    first = {}
+    for r in tables["responses"]:
+        t = model.naive_utc(r["response_time"])
+        if r["barcode"] is not None and (r["barcode"] not in first or t < first[r["barcode"]]):
+            first[r["barcode"]] = t
+    want = []
+    for m in tables["valid"]:
+        bc = model.payment(m)["barcode"]
+        t = first.get(bc) if bc is not None else None
+        latency = None if t is None else (t - m["publish_time"]) / dt.timedelta(seconds=1)
+        want.append(dict(message_id=m["message_id"], barcode=bc, publish_time=m["publish_time"], first_response_time=t, latency_seconds=latency))
+    check(q.loyalty_lookup_latency(spark, tables["dir"]), want)

@@ -285,6 +285,18 @@ def routing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.routing_balance(table, outputs.cached)
 
 
+def rejects_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rejects_by_store_day(routed(spark, data_dir))
+
+
+def operator_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.operator_day_activity(event_history(spark, data_dir))
+
+
+def loyalty_lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.loyalty_lookup_latency(_transactions(spark, data_dir), responses(spark, data_dir))
+
+
 # ---------------------------------------------------------------- appends
 
 

@@ -329,3 +329,78 @@ def tier_movements(tiers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.when(F.col("party_id") != "", F.col("party_id"))).alias("parties"),
     )
+
+
+# ---------------------------------------------------------------- operations
+
+
+def rejects_by_store_day(routed: DataFrame) -> DataFrame:
+    """Rejected share of deduplicated messages per store attribute and UTC publish day.
+
+    ``store`` is the message's ``store`` attribute (NULL when absent), so
+    messages too broken to name a store in their payload still count.
+    top_reason is the most frequent rejection reason of the group (ties: the
+    first name in binary order), NULL when nothing was rejected.  Messages are
+    counted per reason first, so a busy store folds map-side.
+    """
+    per_reason = routed.groupBy(
+        F.try_element_at(F.col("attributes"), F.lit("store")).alias("store"),
+        utc_date("publish_time").alias("publish_day"),
+        F.col("reject_reason"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    rejected = F.col("reject_reason").isNotNull()
+    grouped = per_reason.groupBy("store", "publish_day").agg(
+        F.sum("n").alias("messages"),
+        F.coalesce(F.sum(F.when(rejected, F.col("n"))), F.lit(0)).alias("rejected"),
+        F.min(F.when(rejected, F.struct((-F.col("n")).alias("rank"), F.col("reject_reason").alias("reason")))).alias(
+            "_top"
+        ),
+    )
+    return grouped.select(
+        "store",
+        "publish_day",
+        F.col("messages").cast("bigint").alias("messages"),
+        F.col("rejected").cast("bigint").alias("rejected"),
+        (F.col("rejected") / F.col("messages")).cast("double").alias("reject_share"),
+        F.col("_top.reason").alias("top_reason"),
+    )
+
+
+def operator_day_activity(events: DataFrame) -> DataFrame:
+    """Transactions, sale lines and readable tendered money per operator name and business day."""
+    measures = _sales_measures()
+    return events.groupBy("operatorname", "businessdaydate").agg(
+        measures[0],
+        F.sum(F.size("line_items")).cast("bigint").alias("sale_lines"),
+        measures[1],
+        measures[2],
+    )
+
+
+def loyalty_lookup_latency(transactions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per valid transaction, how long after publishing its barcode was first answered.
+
+    first_response_time is the earliest response_time of any response row
+    for the barcode (exact text); latency_seconds is that time minus
+    publish_time, negative when the answer came first.  Both are NULL when
+    the barcode has no response or is NULL.  Rows that cannot match are keyed
+    by their own message_id, so they do not pile into the NULL-key partition.
+    """
+    first = responses.where(F.col("barcode").isNotNull()).groupBy(
+        F.concat(F.lit("b:"), F.col("barcode")).alias("_lookup")
+    ).agg(F.min("response_time").alias("first_response_time"))
+    lookup = F.when(F.col("barcode").isNotNull(), F.concat(F.lit("b:"), F.col("barcode"))).otherwise(
+        F.concat(F.lit("m:"), F.col("message_id"))
+    )
+    joined = transactions.select("message_id", "barcode", "publish_time", lookup.alias("_lookup")).join(
+        first, "_lookup", "left"
+    )
+    return joined.select(
+        "message_id",
+        "barcode",
+        "publish_time",
+        "first_response_time",
+        (
+            (F.unix_micros("first_response_time") - F.unix_micros("publish_time")).cast("double") / F.lit(1_000_000.0)
+        ).alias("latency_seconds"),
+    )
