@@ -8,13 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC times, adaptive execution with skew
-# splitting, and Parquet as the table format.
+# splitting, Parquet as the table format, and dedup state kept in RocksDB
+# (off-heap, so millions of ids do not sit on the executor heap) with
+# changelog checkpointing, which uploads only each batch's changes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.default": "parquet",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
