@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillflow.schemas import EVENT_HISTORY, TIER_HISTORY, DEAD_LETTERS
+from tillflow.schemas import DEAD_LETTERS, EVENT_HISTORY, TIER_HISTORY
 from tillflow.sinks.tables import read_table
 from tillflow.sources.files import document_file_stream, read_document_files
 from tillflow.sources.messages import message_stream
@@ -108,10 +108,8 @@ def test_failure_between_writes_is_replayed_once(spark, setup, monkeypatch):
     write_batch(source, "b1.parquet", FIRST)
     write_batch(source, "b2.parquet", SECOND)
     real = job.replace_batch
-    calls = {"n": 0}
 
     def flaky(df, target, schema, stream_id, batch_id):
-        calls["n"] += 1
         if batch_id == 1 and target == config.targets.tier_history:
             raise RuntimeError("simulated crash after the event-history write")
         real(df, target, schema, stream_id, batch_id)
@@ -166,3 +164,43 @@ def test_drop_folder_batch_and_stream(spark, tmp_path):
     query.awaitTermination()
     streamed = sorted(os.path.basename(r["message_id"]) for r in spark.read.parquet(str(out)).collect())
     assert streamed == names
+
+
+def _sink(stream, out, checkpoint):
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def test_message_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batch(str(source), "b1.parquet", FIRST)
+    _sink(message_stream(spark, str(source)), out, checkpoint)
+    assert spark.read.parquet(out).count() == len(FIRST)
+    write_batch(str(source), "b2.parquet", SECOND)
+    _sink(message_stream(spark, str(source)), out, checkpoint)
+    _sink(message_stream(spark, str(source)), out, checkpoint)
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == len(FIRST) + len(SECOND)
+    assert sum(r["message_id"] == "a1" for r in rows) == 2  # exact repeats pass through
+
+
+def test_stream_dedup_state_survives_restart(spark, tmp_path):
+    from tillflow.operators.dedup import dedup_by_id_stream
+
+    source = tmp_path / "in"
+    source.mkdir()
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batch(str(source), "b1.parquet", FIRST)
+    _sink(dedup_by_id_stream(message_stream(spark, str(source))).select("message_id", "id"), out, checkpoint)
+    write_batch(str(source), "b2.parquet", SECOND)
+    _sink(dedup_by_id_stream(message_stream(spark, str(source))).select("message_id", "id"), out, checkpoint)
+    rows = sorted((r["message_id"], r["id"]) for r in spark.read.parquet(out).collect())
+    assert rows == [("a1", "tx-a"), ("bad1", "tx-bad"), ("n1", None), ("n2", None), ("old", "tx-old")]

@@ -25,6 +25,7 @@ from tillflow.operators.transactions import (
     route_messages,
     sale_lines,
 )
+from tillflow.session import checkpoint_root
 from tillflow.sinks.tables import append_dead_letters, append_event_history, append_tier_history
 
 
@@ -91,22 +92,29 @@ def process_messages(
     now: dt.datetime | Column | None = None,
     prepared_responses: DataFrame | None = None,
     cache: bool = True,
+    durable: bool = False,
 ) -> Outputs:
     """Route deduplicated messages and build the three output frames.
 
     One frame holds, per message, either the extracted transaction with its
     loyalty fields (valid rows, payload dropped) or the original message
-    (rejected rows).  It is cached so that the three writes read it instead
-    of parsing again; executors that are lost recompute their cached blocks
-    from the input.  With ``prepared_responses`` the loyalty lookup is a left
-    join on barcode, in which rejected rows simply find no match.
+    (rejected rows).  The three writes read it instead of parsing again.  By
+    default it is cached, and a lost executor recomputes its blocks from the
+    input.  With ``durable`` it is checkpointed to the shared checkpoint
+    folder instead, which cuts the lineage: a long backfill that loses
+    executors rereads those files rather than redoing the dedup and the
+    parse.  With ``prepared_responses`` the loyalty lookup is a left join on
+    barcode, in which rejected rows simply find no match.
     """
     rows = routed_rows(messages)
     if prepared_responses is None:
         combined = enrich_loyalty_constant(rows, now)
     else:
         combined = enrich_loyalty_keyed(rows, prepared_responses, now).drop("loyalty_response")
-    if cache:
+    if durable:
+        checkpoint_root(combined.sparkSession)
+        combined = combined.checkpoint(eager=True)
+    elif cache:
         combined = combined.persist(StorageLevel.MEMORY_AND_DISK)
     good = combined.where(F.col("reject_reason").isNull())
     bad = combined.where(F.col("reject_reason").isNotNull())
@@ -123,9 +131,14 @@ def run_batch_job(
     targets: Targets,
     now: dt.datetime | None = None,
     prepared_responses: DataFrame | None = None,
+    durable: bool = True,
 ) -> None:
-    """Deduplicate, validate, enrich and append once over ``messages`` (envelope rows)."""
-    outputs = process_messages(dedup_by_id(messages), now, prepared_responses)
+    """Deduplicate, validate, enrich and append once over ``messages`` (envelope rows).
+
+    The routed frame is checkpointed (``durable``) before the three appends,
+    so that their inputs survive executor loss without recomputation.
+    """
+    outputs = process_messages(dedup_by_id(messages), now, prepared_responses, durable=durable)
     try:
         append_event_history(outputs.events, targets.event_history)
         append_tier_history(outputs.tiers, targets.tier_history)

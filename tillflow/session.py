@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for: UTC times, adaptive execution with skew
 # splitting, Parquet as the table format, and dedup state kept in RocksDB
 # (off-heap, so millions of ids do not sit on the executor heap) with
-# changelog checkpointing, which uploads only each batch's changes.
+# changelog checkpointing, which uploads only each batch's changes.  Spark
+# deletes a job's checkpointed frames once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
