@@ -35,7 +35,7 @@ def odd_dir(data_root):
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_no_python_in_plans(spark, odd_dir, name):
-    fn = getattr(q, name, None) or getattr(q, f"{name}_query")
+    fn = getattr(q, f"{name}_query", None) or getattr(q, name)
     text = plan_text(fn(spark, odd_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in text
@@ -79,3 +79,36 @@ def test_job_frame_parses_each_payload_once(spark, odd_dir, keyed):
 
 def test_routing_balance_parses_once(spark, odd_dir):
     assert plan_text(q.routing_balance(spark, odd_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    "name, partial",
+    [
+        ("dedup_by_id", "partial_min_by"),
+        ("latest_loyalty_response", "partial_max"),
+        ("store_day_sales", "partial_sum"),
+        ("member_current_tier", "partial_max"),
+        ("redeliveries_beyond_horizon", "partial_min"),
+        ("dedup_event_time_horizon", "partial_min_by"),
+    ],
+)
+def test_hot_keys_fold_before_the_shuffle(spark, odd_dir, name, partial):
+    """Grouping keys that may hold a large share of rows are pre-aggregated in each map task."""
+    fn = getattr(q, f"{name}_query", None) or getattr(q, name)
+    text = plan_text(fn(spark, odd_dir))
+    below_exchange = text.split("Exchange hashpartitioning", 1)[1]
+    assert partial in below_exchange
+
+
+def test_hot_id_collapses_in_map_tasks(spark):
+    """A third of all deliveries share one id: exactly one survives, the earliest."""
+    import documents as docs
+
+    from tillflow.operators.dedup import dedup_by_id
+
+    rows = [docs.message(f"h{i:04d}", b"{}", {"id": "hot"}, seconds=i) for i in range(300)]
+    rows += [docs.message(f"c{i:04d}", b"{}", {"id": f"k{i}"}, seconds=i) for i in range(600)]
+    frame = spark.createDataFrame(rows, docs.ENVELOPE_DDL).repartition(6)
+    survivors = dedup_by_id(frame)
+    got = {r["id"]: r["message_id"] for r in survivors.collect()}
+    assert got["hot"] == "h0000" and len(got) == 601
