@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.functions.text import DEFAULT_NOW
 from tillflow.operators.dedup import dedup_by_id, dedup_by_id_stream, dedup_within_event_time
@@ -39,7 +38,6 @@ from tillflow.schemas import (
     ENVELOPE,
     EVENT_HISTORY,
     LOYALTY_RESPONSES,
-    MESSAGE_TABLE,
     TIER_HISTORY,
 )
 from tillflow.session import run_folder
@@ -50,6 +48,7 @@ from tillflow.sinks.tables import read_table
 from tillflow.sources.broker import broker_records_envelope as broker_envelope
 from tillflow.sources.broker import read_broker_records
 from tillflow.sources.files import document_files as files_to_messages
+from tillflow.sources.messages import message_stream as open_message_stream
 from tillflow.sources.messages import read_message_table, to_envelope
 from tillflow.streaming.job import PipelineConfig, run_pipeline, start_pipeline
 
@@ -102,7 +101,7 @@ def _run_stream(query) -> None:
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message table read as a stream and copied to a Parquet sink, read back."""
     run = run_folder(spark, "message_stream")
-    stream = to_envelope(_stream_of(spark, data_dir, "pos_messages", MESSAGE_TABLE))
+    stream = open_message_stream(spark, data_dir, "pos_messages.parquet")
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{run}/out")
@@ -133,7 +132,7 @@ def dedup_by_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_by_id_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming dedup over the message table with a checkpoint; the sink read back."""
     run = run_folder(spark, "dedup_by_id_stream")
-    stream = to_envelope(_stream_of(spark, data_dir, "pos_messages", MESSAGE_TABLE))
+    stream = open_message_stream(spark, data_dir, "pos_messages.parquet")
     deduped = dedup_by_id_stream(stream).select("message_id", "publish_time", "id")
     query = (
         deduped.writeStream.format("parquet")
