@@ -128,3 +128,47 @@ def test_event_rows_plus_dead_letters_equal_deduplicated(spark):
     routed = tx.route_messages(deduped)
     events = event_history(transaction_rows(tx.valid(routed)))
     assert events.count() + tx.rejected(routed).count() == deduped.count() == 3
+
+
+loyalty_values = st.one_of(st.none(), st.integers(0, 10**8), st.sampled_from(["", "Gold", " gold ", "Platinum", "Zoë"]))
+
+
+@st.composite
+def responses(draw):
+    fields = {}
+    for name in model.LOYALTY:
+        if draw(st.integers(0, 5)) > 0:
+            fields[name] = draw(loyalty_values)
+    shape = draw(st.sampled_from(["ok", "ok", "ok", "not_object", "no_loyalty", "broken", "null"]))
+    if shape == "ok":
+        return json.dumps({"Loyalty": fields, "extra": 1})
+    if shape == "not_object":
+        return json.dumps({"Loyalty": [fields]})
+    if shape == "no_loyalty":
+        return json.dumps({"error": {"code": 3}})
+    if shape == "broken":
+        return json.dumps({"Loyalty": fields})[:-1]
+    return None
+
+
+@SETTINGS
+@given(st.lists(responses(), min_size=1, max_size=6))
+def test_keyed_loyalty_matches_model(spark, answers):
+    import datetime as dt
+
+    from tillflow.operators.loyalty import LOYALTY_FIELDS, enrich_loyalty_keyed, prepare_responses
+
+    payloads = [docs.changed(lambda d, i=i: docs.request(d).__setitem__("BARCODE", f"B{i}")) for i in range(len(answers))]
+    rows = [docs.message(f"m{i:03d}", p) for i, p in enumerate(payloads)]
+    valid = transaction_rows(tx.valid(tx.route_messages(spark.createDataFrame(rows, docs.ENVELOPE_DDL))))
+    table = spark.createDataFrame(
+        [(f"B{i}", dt.datetime(2026, 3, 2), a) for i, a in enumerate(answers)],
+        "barcode string, response_time timestamp, response string",
+    )
+    now = dt.datetime(2026, 4, 1)
+    got = {r["barcode"]: r for r in enrich_loyalty_keyed(valid, prepare_responses(table), now).collect()}
+    for i, answer in enumerate(answers):
+        values, count = model.loyalty_fields(answer)
+        row = got[f"B{i}"]
+        assert [row[f] for f in LOYALTY_FIELDS] == [values[f] for f in model.LOYALTY]
+        assert row["loyalty_event_time"] == (now if count == 7 else None)
