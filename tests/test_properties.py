@@ -46,6 +46,8 @@ def mutated_documents(draw):
     doc = copy.deepcopy(docs.document())
     for _ in range(draw(st.integers(0, 3))):
         candidates = paths(doc)
+        if not candidates:
+            break
         path = draw(st.sampled_from(candidates))
         parent = doc
         for key in path[:-1]:
