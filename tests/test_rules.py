@@ -289,3 +289,27 @@ def test_event_time_horizon(spark):
     ]
     got = sorted(r["message_id"] for r in dedup_within_event_time(frame(spark, rows)).collect())
     assert got == ["a0", "a3", "b0", "n0"]
+
+
+def test_dedup_by_another_attribute(spark):
+    payload = docs.document()
+    rows = [
+        docs.message("m1", payload, {"txn": "a", "id": "1"}, seconds=1),
+        docs.message("m2", payload, {"txn": "a", "id": "2"}, seconds=2),
+    ]
+    got = [(r["message_id"], r["id"]) for r in dedup_by_id(frame(spark, rows), id_attr="txn").collect()]
+    assert got == [("m1", "a")]
+
+
+def test_enrich_loyalty_picks_the_form(spark):
+    from tillflow.operators.loyalty import enrich_loyalty
+
+    valid = _valid(spark, [docs.document()])
+    (constant,) = enrich_loyalty(valid, now=NOW).collect()
+    assert constant["party_id"] == "34"
+    answers = spark.createDataFrame(
+        [("B0001", dt.datetime(2026, 3, 2), '{"Loyalty": {"party_id": "9"}}')],
+        "barcode string, response_time timestamp, response string",
+    )
+    (keyed,) = enrich_loyalty(valid, answers, NOW).collect()
+    assert keyed["party_id"] == "9" and keyed["loyalty_acct_id"] == "" and keyed["loyalty_event_time"] is None

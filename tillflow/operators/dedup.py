@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 
 DEFAULT_HORIZON = "10 minutes"
 DEFAULT_HORIZON_SECONDS = 600
+ID_ATTRIBUTE = "id"
 
 
-def usable_id(attributes: str = "attributes") -> Column:
-    """The ``id`` attribute when it is non-NULL and non-empty, else NULL."""
-    value = F.try_element_at(F.col(attributes), F.lit("id"))
+def usable_id(attributes: str = "attributes", id_attr: str = ID_ATTRIBUTE) -> Column:
+    """The ``id_attr`` attribute when it is non-NULL and non-empty, else NULL."""
+    value = F.try_element_at(F.col(attributes), F.lit(id_attr))
     return F.when(value != F.lit(""), value)
 
 
-def dedup_key(attributes: str = "attributes", message_id: str = "message_id") -> Column:
-    uid = usable_id(attributes)
+def dedup_key(id_attr: str = ID_ATTRIBUTE, attributes: str = "attributes", message_id: str = "message_id") -> Column:
+    uid = usable_id(attributes, id_attr)
     return F.when(uid.isNotNull(), F.concat(F.lit("i:"), uid)).otherwise(F.concat(F.lit("m:"), F.col(message_id)))
 
 
-def dedup_by_id(messages: DataFrame) -> DataFrame:
+def dedup_by_id(messages: DataFrame, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
     """Batch deduplication over the whole input as one horizon.
 
     For each key the survivor is the delivery with the earliest publish_time,
@@ -38,14 +39,14 @@ def dedup_by_id(messages: DataFrame) -> DataFrame:
     ``id`` (the usable id or NULL).
     """
     columns = messages.columns
-    keyed = messages.withColumn("_key", dedup_key())
+    keyed = messages.withColumn("_key", dedup_key(id_attr))
     survivors = keyed.groupBy("_key").agg(
         F.min_by(F.struct(*columns), F.struct("publish_time", "message_id")).alias("_row")
     )
-    return survivors.select("_row.*").withColumn("id", usable_id())
+    return survivors.select("_row.*").withColumn("id", usable_id(id_attr=id_attr))
 
 
-def dedup_by_id_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+def dedup_by_id_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
     """Streaming deduplication with a processing-time horizon.
 
     Each delivery is stamped with ``arrival_time``, the micro-batch time, and
@@ -59,15 +60,17 @@ def dedup_by_id_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> D
     """
     return (
         messages.withColumn("arrival_time", F.current_timestamp())
-        .withColumn("_key", dedup_key())
+        .withColumn("_key", dedup_key(id_attr))
         .withWatermark("arrival_time", horizon)
         .dropDuplicatesWithinWatermark(["_key"])
         .drop("_key")
-        .withColumn("id", usable_id())
+        .withColumn("id", usable_id(id_attr=id_attr))
     )
 
 
-def dedup_within_event_time(messages: DataFrame, horizon_seconds: float = DEFAULT_HORIZON_SECONDS) -> DataFrame:
+def dedup_within_event_time(
+    messages: DataFrame, horizon_seconds: float = DEFAULT_HORIZON_SECONDS, id_attr: str = ID_ATTRIBUTE
+) -> DataFrame:
     """Batch deduplication by id within an event-time horizon on publish_time.
 
     A delivery is a repeat when another delivery of the same id was
@@ -85,7 +88,7 @@ def dedup_within_event_time(messages: DataFrame, horizon_seconds: float = DEFAUL
     """
     horizon_micros = int(round(horizon_seconds * 1_000_000))
     columns = messages.columns
-    with_id = messages.withColumn("id", usable_id())
+    with_id = messages.withColumn("id", usable_id(id_attr=id_attr))
     keyed = with_id.where(F.col("id").isNotNull()).withColumn("_t", F.unix_micros("publish_time"))
     buckets = keyed.groupBy("id", F.floor(F.col("_t") / F.lit(horizon_micros)).alias("_bucket")).agg(
         F.min_by(F.struct(*columns), F.struct("publish_time", "message_id")).alias("_row"),
@@ -102,7 +105,7 @@ def dedup_within_event_time(messages: DataFrame, horizon_seconds: float = DEFAUL
     return survivors.unionByName(without_id)
 
 
-def dedup_by_event_time(messages: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+def dedup_by_event_time(messages: DataFrame, horizon: str = DEFAULT_HORIZON, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
     """Streaming deduplication within an event-time horizon on publish_time.
 
     An id is remembered until the watermark, ``horizon`` behind the latest
@@ -113,9 +116,9 @@ def dedup_by_event_time(messages: DataFrame, horizon: str = DEFAULT_HORIZON) ->
     ``dedup_by_id_stream`` where no delivery may be lost.
     """
     return (
-        messages.withColumn("_key", dedup_key())
+        messages.withColumn("_key", dedup_key(id_attr))
         .withWatermark("publish_time", horizon)
         .dropDuplicatesWithinWatermark(["_key"])
         .drop("_key")
-        .withColumn("id", usable_id())
+        .withColumn("id", usable_id(id_attr=id_attr))
     )

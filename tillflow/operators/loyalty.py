@@ -134,3 +134,19 @@ def enrich_loyalty_keyed(
         F.col("response").alias("loyalty_response"),
     )
     return filled.select(*rows.columns, *_enriched_columns(now), "loyalty_response")
+
+
+def enrich_loyalty(
+    valid: DataFrame,
+    responses: DataFrame | None = None,
+    now: dt.datetime | Column | None = None,
+    on: str = "barcode",
+) -> DataFrame:
+    """Attach loyalty fields: the fixed response, or each row's own from ``responses``.
+
+    ``responses`` holds raw rows (barcode, response_time, response); they are
+    reduced to the latest answer per barcode before the lookup.
+    """
+    if responses is None:
+        return enrich_loyalty_constant(valid, now)
+    return enrich_loyalty_keyed(valid, prepare_responses(responses), now, on)
