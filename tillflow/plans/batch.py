@@ -26,7 +26,8 @@ from tillflow.operators.transactions import (
     sale_lines,
 )
 from tillflow.session import checkpoint_root
-from tillflow.sinks.tables import append_dead_letters, append_event_history, append_tier_history
+from tillflow.schemas import DEAD_LETTERS, EVENT_HISTORY, TIER_HISTORY
+from tillflow.sinks.tables import append_dead_letters, append_event_history, append_tier_history, replace_batch
 
 
 @dataclass(frozen=True)
@@ -132,16 +133,28 @@ def run_batch_job(
     now: dt.datetime | None = None,
     prepared_responses: DataFrame | None = None,
     durable: bool = True,
+    run_id: str | None = None,
 ) -> None:
     """Deduplicate, validate, enrich and append once over ``messages`` (envelope rows).
 
-    The routed frame is checkpointed (``durable``) before the three appends,
+    The routed frame is checkpointed (``durable``) before the three writes,
     so that their inputs survive executor loss without recomputation.
+
+    Without ``run_id`` the rows are plain appends to unpartitioned tables.
+    With it, each table gets the rows as partition ``(stream_id=run_id,
+    batch_id=0)``, the layout of the streaming tables: a run that fails
+    between its writes can be rerun with the same ``run_id`` and replaces
+    only its own rows, and backfills can share tables with a stream.
     """
     outputs = process_messages(dedup_by_id(messages), now, prepared_responses, durable=durable)
     try:
-        append_event_history(outputs.events, targets.event_history)
-        append_tier_history(outputs.tiers, targets.tier_history)
-        append_dead_letters(outputs.letters, targets.dead_letters)
+        if run_id is None:
+            append_event_history(outputs.events, targets.event_history)
+            append_tier_history(outputs.tiers, targets.tier_history)
+            append_dead_letters(outputs.letters, targets.dead_letters)
+        else:
+            replace_batch(outputs.events, targets.event_history, EVENT_HISTORY, run_id, 0)
+            replace_batch(outputs.tiers, targets.tier_history, TIER_HISTORY, run_id, 0)
+            replace_batch(outputs.letters, targets.dead_letters, DEAD_LETTERS, run_id, 0)
     finally:
         outputs.release()
