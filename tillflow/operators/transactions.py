@@ -77,6 +77,10 @@ SALE_FIELDS = {
 REJECT_REASONS = ("malformed_json", "missing_transaction", "bad_receipt", "missing_field", "bad_line_items")
 
 _SALE_TYPE = "struct<" + ", ".join(f"`{key}`: variant" for key in SALE_FIELDS.values()) + ">"
+# LineItem read as typed elements: only SequenceNumber and the five sale keys are
+# copied out of the document.  The cast is lenient per element and per field: a
+# non-object element, or a Sale that is not an object, becomes NULL on its own.
+_LINE_TYPE = f"array<struct<SequenceNumber: variant, Sale: {_SALE_TYPE}>>"
 
 
 def receipt_path(index: int = RECEIPT_INDEX) -> tuple:
@@ -111,6 +115,14 @@ def line_item_values(doc: str = "doc") -> Column:
     return at(doc, *LINE_ITEMS, as_type="array<variant>")
 
 
+def line_item_objects(doc: str = "doc") -> Column:
+    """LineItem as an array with NULL for each non-object element; NULL when absent or not an array.
+
+    Only the shape is read: no element is copied out of the document.
+    """
+    return at(doc, *LINE_ITEMS, as_type="array<struct<>>")
+
+
 def sale_lines(doc: str = "doc") -> Column:
     """The kept sale lines, in document order, as an array of six-string structs.
 
@@ -119,24 +131,19 @@ def sale_lines(doc: str = "doc") -> Column:
     discount and tender lines, sale lines missing a key and non-object Sale
     values are dropped silently; void flags are not read.
     """
-    candidates = F.transform(
-        line_item_values(doc),
-        lambda x: F.struct(
-            at(x, "SequenceNumber").alias("seq"),
-            at(x, "Sale", as_type=_SALE_TYPE).alias("sale"),
-        ),
-    )
+    candidates = at(doc, *LINE_ITEMS, as_type=_LINE_TYPE)
     kept = F.filter(
         candidates,
         lambda c: _all(
-            [c["seq"].isNotNull(), c["sale"].isNotNull()] + [c["sale"][key].isNotNull() for key in SALE_FIELDS.values()]
+            [c["SequenceNumber"].isNotNull(), c["Sale"].isNotNull()]
+            + [c["Sale"][key].isNotNull() for key in SALE_FIELDS.values()]
         ),
     )
     return F.transform(
         kept,
         lambda c: F.struct(
-            variant_text(c["seq"]).alias("sequence_number"),
-            *[variant_text(c["sale"][key]).alias(name) for name, key in SALE_FIELDS.items()],
+            variant_text(c["SequenceNumber"]).alias("sequence_number"),
+            *[variant_text(c["Sale"][key]).alias(name) for name, key in SALE_FIELDS.items()],
         ),
     )
 
@@ -147,13 +154,13 @@ def reject_reason(doc: str = "doc", index: int = RECEIPT_INDEX) -> Column:
     fields_present = [present(doc, *path) for path in HEADER_PATHS.values()] + [
         present(doc, *receipt, *path) for path in RECEIPT_PATHS.values()
     ]
-    items = line_item_values(doc)
+    items = line_item_objects(doc)
     return (
         F.when(~is_object(doc), F.lit("malformed_json"))
         .when(~is_object(doc, *TRANSACTION), F.lit("missing_transaction"))
         .when(~is_object(doc, *receipt), F.lit("bad_receipt"))
         .when(~_all(fields_present), F.lit("missing_field"))
-        .when(items.isNull() | ~F.forall(items, lambda x: is_object(x)), F.lit("bad_line_items"))
+        .when(items.isNull() | F.exists(items, lambda x: x.isNull()), F.lit("bad_line_items"))
     )
 
 

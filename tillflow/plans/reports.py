@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.json import is_object, present, with_parsed
+from tillflow.functions.json import at, is_object, with_parsed
 from tillflow.functions.text import money, utc_date
 from tillflow.operators.dedup import usable_id
 from tillflow.operators.loyalty import LOYALTY_FIELDS, latest_loyalty_response, loyalty_values, parse_response
 from tillflow.operators.transactions import (
+    LINE_ITEMS,
     RECEIPT_PATHS,
     header_field,
-    line_item_values,
     receipt_field,
     receipt_path,
     route_messages,
@@ -176,11 +176,11 @@ def receipt_disagreement(routed: DataFrame) -> DataFrame:
 
 def sale_line_drops(routed: DataFrame) -> DataFrame:
     """Valid deliveries whose sale elements outnumber the sale lines kept."""
-    items = line_item_values()
+    sales = at("doc", *LINE_ITEMS, as_type="array<struct<Sale: variant>>")
     counted = routed.where(F.col("reject_reason").isNull()).select(
         "message_id",
-        F.size(items).cast("int").alias("line_elements"),
-        F.size(F.filter(items, lambda x: present(x, "Sale"))).cast("int").alias("sale_elements"),
+        F.size(sales).cast("int").alias("line_elements"),
+        F.size(F.filter(sales, lambda x: x["Sale"].isNotNull())).cast("int").alias("sale_elements"),
         F.size(sale_lines()).cast("int").alias("kept_lines"),
     )
     return counted.where(F.col("sale_elements") > F.col("kept_lines"))
