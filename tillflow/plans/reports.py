@@ -204,7 +204,7 @@ def late_arrivals(routed: DataFrame, min_days: int = 1) -> DataFrame:
         "message_id", "publish_time", header_field("businessdaydate").alias("businessdaydate")
     )
     business_day = F.when(
-        F.col("businessdaydate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.col("businessdaydate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
         F.try_to_date(F.col("businessdaydate"), "yyyy-MM-dd"),
     )
     with_day = dated.select("message_id", "publish_time", business_day.alias("business_day")).where(
