@@ -204,3 +204,23 @@ def test_stream_dedup_state_survives_restart(spark, tmp_path):
     _sink(dedup_by_id_stream(message_stream(spark, str(source))).select("message_id", "id"), out, checkpoint)
     rows = sorted((r["message_id"], r["id"]) for r in spark.read.parquet(out).collect())
     assert rows == [("a1", "tx-a"), ("bad1", "tx-bad"), ("n1", None), ("n2", None), ("old", "tx-old")]
+
+
+def test_event_time_stream_dedup_forgets_old_ids(spark, tmp_path):
+    from tillflow.operators.dedup import dedup_by_event_time
+
+    source = tmp_path / "in"
+    source.mkdir()
+    minute = 60
+    write_batch(str(source), "b1.parquet", [("x0", 0, {"id": "x"}, b"{}")])
+    write_batch(str(source), "b2.parquet", [("x1", 5 * minute, {"id": "x"}, b"{}"), ("y0", 40 * minute, {"id": "y"}, b"{}")])
+    write_batch(str(source), "b3.parquet", [("x2", 45 * minute, {"id": "x"}, b"{}")])
+    write_batch(str(source), "b4.parquet", [("x3", 50 * minute, {"id": "x"}, b"{}")])
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = dedup_by_event_time(message_stream(spark, str(source), max_files_per_trigger=1)).select("message_id")
+    _sink(stream, out, checkpoint)
+    got = sorted(r["message_id"] for r in spark.read.parquet(out).collect())
+    # x1 repeats x0 within ten minutes.  A micro-batch runs under the watermark of the one
+    # before it and evicts state after its rows, so x is still remembered in batch 3 (x2
+    # dropped) and forgotten by batch 4 (x3 admitted).
+    assert got == ["x0", "x3", "y0"]

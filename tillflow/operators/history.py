@@ -12,7 +12,6 @@ from tillflow.operators.transactions import header_columns, receipt_columns, sal
 from tillflow.schemas import DEAD_LETTERS, EVENT_HISTORY, TIER_HISTORY
 
 EVENT_FIELDS = [f.name for f in EVENT_HISTORY.fields]
-TIER_FIELDS = [f.name for f in TIER_HISTORY.fields]
 
 
 def transaction_rows(valid: DataFrame) -> DataFrame:

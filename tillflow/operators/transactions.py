@@ -110,11 +110,6 @@ def receipt_columns(doc: str = "doc", index: int = RECEIPT_INDEX) -> list[Column
     return [receipt_field(name, doc, index).alias(name) for name in RECEIPT_PATHS]
 
 
-def line_item_values(doc: str = "doc") -> Column:
-    """LineItem as an array of variants; NULL when absent or not an array."""
-    return at(doc, *LINE_ITEMS, as_type="array<variant>")
-
-
 def line_item_objects(doc: str = "doc") -> Column:
     """LineItem as an array with NULL for each non-object element; NULL when absent or not an array.
 
