@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json import present, text_at, with_parsed
+from tillflow.functions.keys import answer_key, lookup_key
 from tillflow.functions.text import now_column
 
 LOYALTY_FIELDS = (
@@ -118,13 +119,8 @@ def enrich_loyalty_keyed(
     broadcast threshold and a shuffle join otherwise; adaptive execution
     splits a skewed barcode.
     """
-    lookup = F.when(F.col(on).isNotNull(), F.concat(F.lit("b:"), F.col(on))).otherwise(
-        F.concat(F.lit("m:"), F.col("message_id"))
-    )
-    answers = prepared.select(F.concat(F.lit("b:"), F.col("barcode")).alias("_lookup"), *[
-        c for c in prepared.columns if c != "barcode"
-    ])
-    joined = rows.withColumn("_lookup", lookup).join(answers, "_lookup", "left")
+    answers = prepared.select(answer_key().alias("_lookup"), *[c for c in prepared.columns if c != "barcode"])
+    joined = rows.withColumn("_lookup", lookup_key(on)).join(answers, "_lookup", "left")
     # A matched field that is a JSON null stays NULL; only unmatched rows default to ''.
     matched = F.col("fields_set").isNotNull()
     filled = joined.select(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.json import at, is_object, with_parsed
+from tillflow.functions.keys import answer_key, lookup_key
 from tillflow.functions.text import money, utc_date
 from tillflow.operators.dedup import usable_id
 from tillflow.operators.loyalty import LOYALTY_FIELDS, latest_loyalty_response, loyalty_values, parse_response
@@ -287,10 +288,17 @@ def loyalty_response_quality(responses: DataFrame, valid_barcodes: DataFrame) ->
 
 
 def unmatched_transactions(transactions: DataFrame, responses: DataFrame) -> DataFrame:
-    """Valid transactions whose barcode has no row at all in the responses; NULL barcodes included."""
-    answered = responses.select("barcode").where(F.col("barcode").isNotNull()).distinct()
-    return transactions.join(answered, "barcode", "left_anti").select(
-        "message_id", "barcode", "retailstoreid", "businessdaydate"
+    """Valid transactions whose barcode has no row at all in the responses; NULL barcodes included.
+
+    The anti join runs on a lookup key: ``b:<barcode>``, or ``m:<message_id>``
+    for a NULL barcode, which can match nothing and so is always listed
+    without piling NULL keys into one partition.
+    """
+    answered = responses.where(F.col("barcode").isNotNull()).select(answer_key().alias("_lookup")).distinct()
+    return (
+        transactions.withColumn("_lookup", lookup_key())
+        .join(answered, "_lookup", "left_anti")
+        .select("message_id", "barcode", "retailstoreid", "businessdaydate")
     )
 
 
@@ -386,13 +394,12 @@ def loyalty_lookup_latency(transactions: DataFrame, responses: DataFrame) -> Dat
     the barcode has no response or is NULL.  Rows that cannot match are keyed
     by their own message_id, so they do not pile into the NULL-key partition.
     """
-    first = responses.where(F.col("barcode").isNotNull()).groupBy(
-        F.concat(F.lit("b:"), F.col("barcode")).alias("_lookup")
-    ).agg(F.min("response_time").alias("first_response_time"))
-    lookup = F.when(F.col("barcode").isNotNull(), F.concat(F.lit("b:"), F.col("barcode"))).otherwise(
-        F.concat(F.lit("m:"), F.col("message_id"))
+    first = (
+        responses.where(F.col("barcode").isNotNull())
+        .groupBy(answer_key().alias("_lookup"))
+        .agg(F.min("response_time").alias("first_response_time"))
     )
-    joined = transactions.select("message_id", "barcode", "publish_time", lookup.alias("_lookup")).join(
+    joined = transactions.select("message_id", "barcode", "publish_time", lookup_key().alias("_lookup")).join(
         first, "_lookup", "left"
     )
     return joined.select(
