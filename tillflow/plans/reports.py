@@ -115,16 +115,25 @@ def redeliveries_beyond_horizon(messages: DataFrame, horizon_seconds: float = 60
     """
     horizon_micros = int(round(horizon_seconds * 1_000_000))
     deliveries = _deliveries_with_id(messages).withColumn("_t", F.unix_micros("publish_time"))
+    # Copies of one message id share its publish time, hence its bucket, so the
+    # per-bucket distinct counts add up to the id's distinct deliveries.
     buckets = deliveries.groupBy("id", F.floor(F.col("_t") / F.lit(horizon_micros)).alias("_bucket")).agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last")
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count_distinct("message_id").alias("_n")
     )
     ordered = Window.partitionBy("id").orderBy("_bucket")
     gaps = buckets.select(
-        "id", ((F.col("_first") - F.lag("_last").over(ordered)).cast("double") / F.lit(1_000_000.0)).alias("gap")
-    ).where(F.col("gap") > F.lit(horizon_seconds))
-    beyond = gaps.groupBy("id").agg(F.max("gap").alias("max_gap_seconds"), F.count(F.lit(1)).alias("beyond"))
-    counts = deliveries.groupBy("id").agg(F.count_distinct("message_id").alias("deliveries"))
-    return beyond.join(counts, "id").select("id", "deliveries", "max_gap_seconds", "beyond")
+        "id", "_n", ((F.col("_first") - F.lag("_last").over(ordered)).cast("double") / F.lit(1_000_000.0)).alias("gap")
+    )
+    beyond_horizon = F.col("gap") > F.lit(horizon_seconds)
+    return (
+        gaps.groupBy("id")
+        .agg(
+            F.sum("_n").cast("bigint").alias("deliveries"),
+            F.max(F.when(beyond_horizon, F.col("gap"))).alias("max_gap_seconds"),
+            F.count(F.when(beyond_horizon, 1)).alias("beyond"),
+        )
+        .where(F.col("beyond") > 0)
+    )
 
 
 # ---------------------------------------------------------------- documents
