@@ -18,7 +18,11 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="tillflow-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tillflow-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
