@@ -174,3 +174,27 @@ def test_keyed_loyalty_matches_model(spark, answers):
         row = got[f"B{i}"]
         assert [row[f] for f in LOYALTY_FIELDS] == [values[f] for f in model.LOYALTY]
         assert row["loyalty_event_time"] == (now if count == 7 else None)
+
+
+header_keys = st.sampled_from(["id", "store", "trace", "content-type"])
+header_values = st.one_of(st.none(), st.binary(max_size=6), st.sampled_from([b"x", b"\xff", "Zoë".encode()]))
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.tuples(header_keys, header_values), max_size=5) | st.none(), min_size=1, max_size=6))
+def test_broker_headers_match_model(spark, header_lists):
+    import datetime as dt
+
+    from tillflow.schemas import BROKER_RECORDS
+    from tillflow.sources.broker import broker_records_envelope
+
+    rows = [
+        ("t", 0, i, dt.datetime(2026, 3, 1), None, b"{}", None if hs is None else [{"key": k, "value": v} for k, v in hs])
+        for i, hs in enumerate(header_lists)
+    ]
+    got = {r["message_id"]: r["attributes"] for r in broker_records_envelope(spark.createDataFrame(rows, BROKER_RECORDS)).collect()}
+    for i, hs in enumerate(header_lists):
+        want = {}
+        for k, v in hs or []:
+            want[k] = None if v is None else v.decode("utf-8", errors="replace")
+        assert got[f"t:0:{i}"] == want

@@ -1,9 +1,11 @@
 """Append-only writers for the three output tables.
 
 A target is either a storage path (anything containing ``/`` or ``:``) holding
-a Parquet table, or the name of a catalog table.  A missing table is created
-with the exact schema; an existing one must already have that schema, and is
-only ever appended to.
+a table, or the name of a catalog table.  Tables are Parquet unless
+``table_format`` names another format Spark can write (for a catalog table
+format such as Delta or Iceberg, its connector must be installed).  A missing
+table is created with the exact schema; an existing one must already have that
+schema, and is only ever appended to.
 
 Streaming micro-batches use ``replace_batch``: each batch's rows live in their
 own partition ``(stream_id, batch_id)`` and a retried batch replaces exactly
@@ -42,37 +44,43 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _check_existing(spark: SparkSession, target: str, schema: StructType, extra: tuple = ()) -> None:
-    current = spark.table(target).schema if not _is_path(target) else spark.read.parquet(target).schema
+def _read(spark: SparkSession, target: str, table_format: str) -> DataFrame:
+    return spark.table(target) if not _is_path(target) else spark.read.format(table_format).load(target)
+
+
+def _check_existing(
+    spark: SparkSession, target: str, schema: StructType, table_format: str = "parquet", extra: tuple = ()
+) -> None:
+    current = _read(spark, target, table_format).schema
     names = [f.name for f in current.fields if f.name not in extra]
     expected = [f.name for f in schema.fields]
     if names != expected:
         raise ValueError(f"table {target} has columns {names}, expected {expected}")
 
 
-def append_table(df: DataFrame, target: str, schema: StructType) -> None:
+def append_table(df: DataFrame, target: str, schema: StructType, table_format: str = "parquet") -> None:
     """Append rows to ``target``, creating it with ``schema`` when missing."""
     spark = df.sparkSession
     rows = _conform(df, schema)
     if _exists(spark, target):
-        _check_existing(spark, target, schema)
-    writer = rows.write.mode("append").format("parquet")
+        _check_existing(spark, target, schema, table_format)
+    writer = rows.write.mode("append").format(table_format)
     if _is_path(target):
         writer.save(target)
     else:
         writer.saveAsTable(target)
 
 
-def append_event_history(df: DataFrame, target: str) -> None:
-    append_table(df, target, EVENT_HISTORY)
+def append_event_history(df: DataFrame, target: str, table_format: str = "parquet") -> None:
+    append_table(df, target, EVENT_HISTORY, table_format)
 
 
-def append_tier_history(df: DataFrame, target: str) -> None:
-    append_table(df, target, TIER_HISTORY)
+def append_tier_history(df: DataFrame, target: str, table_format: str = "parquet") -> None:
+    append_table(df, target, TIER_HISTORY, table_format)
 
 
-def append_dead_letters(df: DataFrame, target: str) -> None:
-    append_table(df, target, DEAD_LETTERS)
+def append_dead_letters(df: DataFrame, target: str, table_format: str = "parquet") -> None:
+    append_table(df, target, DEAD_LETTERS, table_format)
 
 
 def replace_batch(df: DataFrame, target: str, schema: StructType, stream_id: str, batch_id: int) -> None:
@@ -96,7 +104,7 @@ def replace_batch(df: DataFrame, target: str, schema: StructType, stream_id: str
     )
 
 
-def read_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, target: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
     """Read a table back with exactly ``schema``'s columns, dropping batch partition columns."""
-    df = spark.table(target) if not _is_path(target) else spark.read.parquet(target)
+    df = _read(spark, target, table_format)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
