@@ -112,3 +112,12 @@ def test_hot_id_collapses_in_map_tasks(spark):
     survivors = dedup_by_id(frame)
     got = {r["id"]: r["message_id"] for r in survivors.collect()}
     assert got["hot"] == "h0000" and len(got) == 601
+
+
+def test_job_routes_before_the_dedup_shuffle(spark, odd_dir):
+    from tillflow.plans.batch import route_and_dedup
+
+    text = plan_text(route_and_dedup(q.messages(spark, odd_dir)))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert text.count("parseJson") == 1
+    assert "parseJson" in text.split("Exchange hashpartitioning", 1)[1]

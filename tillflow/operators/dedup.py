@@ -28,22 +28,33 @@ def dedup_key(id_attr: str = ID_ATTRIBUTE, attributes: str = "attributes", messa
     return F.when(uid.isNotNull(), F.concat(F.lit("i:"), uid)).otherwise(F.concat(F.lit("m:"), F.col(message_id)))
 
 
+KEY = "_dedup_key"
+
+
+def first_per_key(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per ``key``: the earliest publish_time, ties broken by the smallest message_id.
+
+    The survivor is chosen by an aggregate rather than a window so that
+    partial aggregation collapses repeats inside each input partition before
+    the shuffle: a key holding a large share of all rows still sends one row
+    per map task.  The key column is dropped.
+    """
+    columns = [c for c in rows.columns if c != key]
+    survivors = rows.groupBy(key).agg(
+        F.min_by(F.struct(*columns), F.struct("publish_time", "message_id")).alias("_row")
+    )
+    return survivors.select("_row.*")
+
+
 def dedup_by_id(messages: DataFrame, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
     """Batch deduplication over the whole input as one horizon.
 
     For each key the survivor is the delivery with the earliest publish_time,
-    ties broken by the smallest message_id.  The survivor is chosen by an
-    aggregate rather than a window so that partial aggregation collapses
-    repeats inside each input partition before the shuffle: a key holding a
-    large share of all rows still sends one row per map task.  Adds column
-    ``id`` (the usable id or NULL).
+    ties broken by the smallest message_id (see ``first_per_key``).  Adds
+    column ``id`` (the usable id or NULL).
     """
-    columns = messages.columns
-    keyed = messages.withColumn("_key", dedup_key(id_attr))
-    survivors = keyed.groupBy("_key").agg(
-        F.min_by(F.struct(*columns), F.struct("publish_time", "message_id")).alias("_row")
-    )
-    return survivors.select("_row.*").withColumn("id", usable_id(id_attr=id_attr))
+    keyed = messages.withColumn(KEY, dedup_key(id_attr))
+    return first_per_key(keyed).withColumn("id", usable_id(id_attr=id_attr))
 
 
 def dedup_by_id_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
@@ -60,10 +71,10 @@ def dedup_by_id_stream(messages: DataFrame, horizon: str = DEFAULT_HORIZON, id_a
     """
     return (
         messages.withColumn("arrival_time", F.current_timestamp())
-        .withColumn("_key", dedup_key(id_attr))
+        .withColumn(KEY, dedup_key(id_attr))
         .withWatermark("arrival_time", horizon)
-        .dropDuplicatesWithinWatermark(["_key"])
-        .drop("_key")
+        .dropDuplicatesWithinWatermark([KEY])
+        .drop(KEY)
         .withColumn("id", usable_id(id_attr=id_attr))
     )
 
@@ -116,9 +127,9 @@ def dedup_by_event_time(messages: DataFrame, horizon: str = DEFAULT_HORIZON, id_
     ``dedup_by_id_stream`` where no delivery may be lost.
     """
     return (
-        messages.withColumn("_key", dedup_key(id_attr))
+        messages.withColumn(KEY, dedup_key(id_attr))
         .withWatermark("publish_time", horizon)
-        .dropDuplicatesWithinWatermark(["_key"])
-        .drop("_key")
+        .dropDuplicatesWithinWatermark([KEY])
+        .drop(KEY)
         .withColumn("id", usable_id(id_attr=id_attr))
     )

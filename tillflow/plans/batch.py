@@ -1,8 +1,13 @@
 """The loyalty job over a bounded set of messages: backfills and reprocessing.
 
 Steps: deduplicate by id, parse and validate, attach loyalty data, and append
-to the event-history, tier-history and dead-letter tables.  The same
-transforms run inside every streaming micro-batch (``process_messages``).
+to the event-history, tier-history and dead-letter tables.
+
+Routing runs before the dedup shuffle.  It is a per-row function, so the
+survivors are the same either way, but the shuffle then carries the extracted
+fields of valid messages instead of their whole payloads (only rejected
+messages keep their bytes), several times less data.  The streaming job does
+the same, and ``enrich_and_project`` is shared by both.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.dedup import dedup_by_id
+from tillflow.operators.dedup import ID_ATTRIBUTE, KEY, dedup_key, first_per_key
 from tillflow.operators.history import dead_letters, event_history, tier_history
 from tillflow.operators.loyalty import enrich_loyalty_constant, enrich_loyalty_keyed
 from tillflow.operators.transactions import (
@@ -74,7 +79,7 @@ def routed_rows(messages: DataFrame) -> DataFrame:
     """
     routed = route_messages(messages)
     ok = F.col("reject_reason").isNull()
-    carried = [c for c in ("arrival_time",) if c in messages.columns]
+    carried = [c for c in ("arrival_time", KEY) if c in messages.columns]
     return routed.select(
         "message_id",
         "publish_time",
@@ -88,26 +93,34 @@ def routed_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def process_messages(
-    messages: DataFrame,
+def route_and_dedup(messages: DataFrame, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
+    """Routed rows (see ``routed_rows``) of the messages that survive dedup by id.
+
+    The dedup key is taken from the attributes first, the rows are routed
+    map-side, and only then are they shuffled to pick one survivor per key.
+    """
+    return first_per_key(routed_rows(messages.withColumn(KEY, dedup_key(id_attr))))
+
+
+def enrich_and_project(
+    rows: DataFrame,
     now: dt.datetime | Column | None = None,
     prepared_responses: DataFrame | None = None,
     cache: bool = True,
     durable: bool = False,
 ) -> Outputs:
-    """Route deduplicated messages and build the three output frames.
-
-    One frame holds, per message, either the extracted transaction with its
-    loyalty fields (valid rows, payload dropped) or the original message
-    (rejected rows).  The three writes read it instead of parsing again.  By
-    default it is cached, and a lost executor recomputes its blocks from the
-    input.  With ``durable`` it is checkpointed to the shared checkpoint
-    folder instead, which cuts the lineage: a long backfill that loses
-    executors rereads those files rather than redoing the dedup and the
-    parse.  With ``prepared_responses`` the loyalty lookup is a left join on
-    barcode, in which rejected rows simply find no match.
+    """Attach loyalty data to routed rows and build the three output frames.
+
+    The combined frame holds, per message, either the extracted transaction
+    with its loyalty fields (valid rows) or the original message (rejected
+    rows).  The three writes read it instead of routing again.  By default it
+    is cached, and a lost executor recomputes its blocks from the input.
+    With ``durable`` it is checkpointed to the shared checkpoint folder
+    instead, which cuts the lineage: a long backfill that loses executors
+    rereads those files rather than redoing the dedup and the parse.  With
+    ``prepared_responses`` the loyalty lookup is a left join on barcode, in
+    which rejected rows simply find no match.
     """
-    rows = routed_rows(messages)
     if prepared_responses is None:
         combined = enrich_loyalty_constant(rows, now)
     else:
@@ -127,6 +140,17 @@ def process_messages(
     )
 
 
+def process_messages(
+    messages: DataFrame,
+    now: dt.datetime | Column | None = None,
+    prepared_responses: DataFrame | None = None,
+    cache: bool = True,
+    durable: bool = False,
+) -> Outputs:
+    """Route already deduplicated messages and build the three output frames."""
+    return enrich_and_project(routed_rows(messages), now, prepared_responses, cache, durable)
+
+
 def run_batch_job(
     messages: DataFrame,
     targets: Targets,
@@ -146,7 +170,7 @@ def run_batch_job(
     between its writes can be rerun with the same ``run_id`` and replaces
     only its own rows, and backfills can share tables with a stream.
     """
-    outputs = process_messages(dedup_by_id(messages), now, prepared_responses, durable=durable)
+    outputs = enrich_and_project(route_and_dedup(messages), now, prepared_responses, durable=durable)
     try:
         if run_id is None:
             append_event_history(outputs.events, targets.event_history)

@@ -31,7 +31,7 @@ from tillflow.operators.loyalty import (
 )
 from tillflow.operators import transactions as tx
 from tillflow.plans import reports
-from tillflow.plans.batch import Targets, process_messages, run_batch_job
+from tillflow.plans.batch import Targets, enrich_and_project, route_and_dedup, run_batch_job
 from tillflow.schemas import (
     DEAD_LETTERS,
     DOCUMENT_FILES,
@@ -280,7 +280,7 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_message_table(spark, _table(data_dir, "pos_messages"))
-    outputs = process_messages(dedup_by_id(messages(spark, data_dir)), NOW, cache=False)
+    outputs = enrich_and_project(route_and_dedup(messages(spark, data_dir)), NOW, cache=False)
     return reports.routing_balance(table, outputs.cached)
 
 
