@@ -93,13 +93,25 @@ def routed_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has task slots.
+
+    Routing is CPU-bound and runs in the scan's tasks.  A small input stored as
+    one unsplittable row group would be parsed by a single task, so such an
+    input is repartitioned round-robin first.  Large inputs already have more
+    splits than slots and are left as they are, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def route_and_dedup(messages: DataFrame, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
     """Routed rows (see ``routed_rows``) of the messages that survive dedup by id.
 
     The dedup key is taken from the attributes first, the rows are routed
     map-side, and only then are they shuffled to pick one survivor per key.
     """
-    return first_per_key(routed_rows(messages.withColumn(KEY, dedup_key(id_attr))))
+    return first_per_key(routed_rows(spread(messages).withColumn(KEY, dedup_key(id_attr))))
 
 
 def enrich_and_project(
