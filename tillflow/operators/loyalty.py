@@ -15,7 +15,7 @@ run time when all seven are set, else NULL.  Enrichment never drops or
 repeats a transaction.
 
 Two forms exist.  The constant form gives every transaction the same fixed
-response, as the original job's stubbed lookup did.  The keyed form looks up
+response, for deployments without a connected loyalty engine.  The keyed form looks up
 each transaction's own response by its receipt barcode in a response table,
 reduced first to the latest answer per barcode.
 """
@@ -41,7 +41,7 @@ LOYALTY_FIELDS = (
     "loyalty_event_type",
 )
 
-# The fixed response of the stubbed loyalty lookup, byte for byte.
+# The fixed loyalty response of the constant form, byte for byte.
 CONSTANT_RESPONSE = (
     '{"Loyalty":{"party_id":"34","loyalty_acct_id":"7373","gender":"Female",'
     '"loyalty_member_status":"Active","loyalty_member_current_tier":"Platinum",'
