@@ -43,6 +43,7 @@ def paths(doc, prefix=()):
 
 @st.composite
 def mutated_documents(draw):
+    """The made-up base document with up to three keys removed or replaced by random values."""
     doc = copy.deepcopy(docs.document())
     for _ in range(draw(st.integers(0, 3))):
         candidates = paths(doc)

@@ -37,6 +37,7 @@ def drop(*keys):
 
 
 def test_malformed_json(spark):
+    # Deliberately broken payloads, made up for the test.
     text = docs.encode(docs.document()).decode()
     payloads = [
         text.replace('"007",', '"007"', 1),  # lost comma
@@ -181,6 +182,7 @@ def test_invalid_utf8_inside_valid_document(spark):
 
 
 def test_dead_letters_keep_message(spark):
+    # Made-up rejected messages: invalid UTF-8, no payload, an empty one.
     rows = [
         docs.message("a", b"a\xffb", {"z": "1", "id": "k", "b": "2"}),
         docs.message("b", None, None),

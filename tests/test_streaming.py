@@ -50,6 +50,7 @@ def with_barcode(code: str) -> dict:
     return docs.changed(lambda d: docs.request(d).__setitem__("BARCODE", code))
 
 
+# Made-up deliveries; bad1 is a deliberately broken payload.
 FIRST = [
     ("a1", 0, {"id": "tx-a"}, with_barcode("A")),
     ("a1", 0, {"id": "tx-a"}, with_barcode("A")),  # the same delivery read twice
