@@ -315,3 +315,14 @@ def test_enrich_loyalty_picks_the_form(spark):
     )
     (keyed,) = enrich_loyalty(valid, answers, NOW).collect()
     assert keyed["party_id"] == "9" and keyed["loyalty_acct_id"] == "" and keyed["loyalty_event_time"] is None
+
+
+def test_invalid_sequences_become_one_replacement_per_maximal_subpart(spark):
+    # Made-up payloads with invalid UTF-8: an encoded surrogate, an overlong form, a cut sequence.
+    rows = [docs.message("s", b"a\xed\xa0\x80b"), docs.message("o", b"a\xc0\xafb"), docs.message("c", b"a\xe2\x82b")]
+    letters = {
+        bytes(r["payloadBytes"]): r["payloadString"] for r in dead_letters(tx.rejected(tx.route_messages(frame(spark, rows)))).collect()
+    }
+    assert letters[b"a\xed\xa0\x80b"] == "a���b"
+    assert letters[b"a\xc0\xafb"] == "a��b"
+    assert letters[b"a\xe2\x82b"] == "a�b"
