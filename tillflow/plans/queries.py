@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.text import DEFAULT_NOW
 from tillflow.operators.dedup import dedup_by_id, dedup_by_id_stream, dedup_within_event_time
-from tillflow.operators.history import dead_letters as dead_letter_rows
-from tillflow.operators.history import event_history as event_history_rows
-from tillflow.operators.history import tier_history as tier_history_rows
 from tillflow.operators.history import transaction_rows
 from tillflow.operators.loyalty import (
     LOYALTY_FIELDS,
@@ -244,22 +241,30 @@ def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- output tables
+#
+# The three tables come from the job's own routed frame (routing before the
+# dedup shuffle), so what these queries return is what the jobs write.
+
+
+def _outputs(spark: SparkSession, data_dir: str, now: dt.datetime = NOW, keyed: bool = False):
+    prepared = prepare_responses(responses(spark, data_dir)) if keyed else None
+    return enrich_and_project(route_and_dedup(messages(spark, data_dir)), now, prepared, cache=False)
 
 
 def event_history(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    return event_history_rows(_transactions(spark, data_dir), now)
+    return _outputs(spark, data_dir, now).events
 
 
 def tier_history(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    return tier_history_rows(enrich_loyalty_constant(_transactions(spark, data_dir), now))
+    return _outputs(spark, data_dir, now).tiers
 
 
 def tier_history_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tier_history_rows(_keyed(spark, data_dir))
+    return _outputs(spark, data_dir, keyed=True).tiers
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dead_letter_rows(tx.rejected(routed(spark, data_dir)))
+    return _outputs(spark, data_dir).letters
 
 
 def event_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
