@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from tillflow.plans import queries as q
@@ -121,3 +123,18 @@ def test_job_routes_before_the_dedup_shuffle(spark, odd_dir):
     assert text.count("Exchange hashpartitioning") == 1
     assert text.count("parseJson") == 1
     assert "parseJson" in text.split("Exchange hashpartitioning", 1)[1]
+
+
+def test_stream_lookup_shuffles_only_the_batch_side(spark, odd_dir):
+    from tillflow.operators.loyalty import enrich_loyalty_keyed, response_snapshot
+    from tillflow.plans.batch import routed_rows
+
+    snapshot = response_snapshot(q.responses(spark, odd_dir), tempfile.mkdtemp(prefix="snapshot-"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(enrich_loyalty_keyed(routed_rows(q.messages(spark, odd_dir)), snapshot))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in text
+    assert text.count("Exchange hashpartitioning") == 1

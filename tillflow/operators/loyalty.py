@@ -23,6 +23,7 @@ reduced first to the latest answer per barcode.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ from tillflow.functions.json import present, text_at, with_parsed
 from tillflow.functions.keys import answer_key, lookup_key
 from tillflow.functions.text import now_column
 
+# Name of the join-key column of the keyed lookup.
+LOOKUP = "_lookup"
+
 LOYALTY_FIELDS = (
     "party_id",
     "loyalty_acct_id",
@@ -104,13 +108,40 @@ def prepare_responses(responses: DataFrame) -> DataFrame:
     return parse_response(latest, "response").select("barcode", "response", *LOYALTY_FIELDS, "fields_set")
 
 
+def response_snapshot(responses: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
+    """Prepared responses keyed for the lookup, written once as a table bucketed on that key.
+
+    A stream joins the same snapshot in every micro-batch.  Written bucketed
+    on the join key, the snapshot is shuffled once, when it is written; each
+    micro-batch then shuffles only its own rows into the same buckets.  The
+    rows are hash-partitioned into the buckets before the write, so each
+    task writes one bucket file.  ``folder`` is a new folder in shared
+    storage; ``buckets`` defaults to ``spark.sql.shuffle.partitions``.
+    """
+    spark = responses.sparkSession
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prepared = prepare_responses(responses)
+    keyed = prepared.select(answer_key().alias(LOOKUP), *[c for c in prepared.columns if c != "barcode"])
+    name = f"tillflow_responses_{uuid.uuid4().hex}"
+    (
+        keyed.repartition(count, LOOKUP)
+        .write.format("parquet")
+        .bucketBy(count, LOOKUP)
+        .sortBy(LOOKUP)
+        .option("path", f"{folder.rstrip('/')}/{name}")
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def enrich_loyalty_keyed(
     rows: DataFrame, prepared: DataFrame, now: dt.datetime | Column | None = None, on: str = "barcode"
 ) -> DataFrame:
     """Each row gets the prepared response of its barcode; rows without one keep ''.
 
-    ``prepared`` comes from ``prepare_responses`` and holds at most one row
-    per barcode, so the left join neither drops nor repeats a row.  A NULL
+    ``prepared`` comes from ``prepare_responses`` (or ``response_snapshot``)
+    and holds at most one row per barcode, so the left join neither drops nor
+    repeats a row.  A NULL
     barcode matches nothing.  Rows that cannot match (NULL barcode, or
     rejected messages passing through) are keyed by their own message_id in
     a key space no barcode uses, so they spread over all partitions instead of
@@ -119,8 +150,11 @@ def enrich_loyalty_keyed(
     broadcast threshold and a shuffle join otherwise; adaptive execution
     splits a skewed barcode.
     """
-    answers = prepared.select(answer_key().alias("_lookup"), *[c for c in prepared.columns if c != "barcode"])
-    joined = rows.withColumn("_lookup", lookup_key(on)).join(answers, "_lookup", "left")
+    if LOOKUP in prepared.columns:
+        answers = prepared
+    else:
+        answers = prepared.select(answer_key().alias(LOOKUP), *[c for c in prepared.columns if c != "barcode"])
+    joined = rows.withColumn(LOOKUP, lookup_key(on)).join(answers, LOOKUP, "left")
     # A matched field that is a JSON null stays NULL; only unmatched rows default to ''.
     matched = F.col("fields_set").isNotNull()
     filled = joined.select(
