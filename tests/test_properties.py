@@ -199,3 +199,52 @@ def test_broker_headers_match_model(spark, header_lists):
         for k, v in hs or []:
             want[k] = None if v is None else v.decode("utf-8", errors="replace")
         assert got[f"t:0:{i}"] == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["x", "y"]), st.sampled_from([0, 1, 599, 600, 601, 1199, 1200, 1201, 1800, 2400, 3000])),
+        min_size=1,
+        max_size=10,
+        unique_by=lambda t: t,
+    )
+)
+def test_event_time_horizon_matches_gap_rule(spark, deliveries):
+    """Times around bucket edges: a delivery passes when the previous one of its id is over 600 s older."""
+    from tillflow.operators.dedup import dedup_within_event_time
+
+    rows = [docs.message(f"{uid}{sec:05d}", b"{}", {"id": uid}, seconds=sec) for uid, sec in deliveries]
+    got = sorted(r["message_id"] for r in dedup_within_event_time(spark.createDataFrame(rows, docs.ENVELOPE_DDL)).collect())
+    want = []
+    for uid in {u for u, _ in deliveries}:
+        previous = None
+        for sec in sorted(s for u, s in deliveries if u == uid):
+            if previous is None or sec - previous > 600:
+                want.append(f"{uid}{sec:05d}")
+            previous = sec
+    assert got == sorted(want)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["x", "y"]), st.sampled_from([0, 1, 599, 600, 601, 1199, 1200, 1201, 1800, 2400, 3000])),
+        min_size=1,
+        max_size=10,
+        unique_by=lambda t: t,
+    )
+)
+def test_redeliveries_match_gap_rule(spark, deliveries):
+    """Times around bucket edges: largest gap and gaps over 600 s per id, against a sort of all deliveries."""
+    from tillflow.plans.reports import redeliveries_beyond_horizon
+
+    rows = [docs.message(f"{uid}{sec:05d}", b"{}", {"id": uid}, seconds=sec) for uid, sec in deliveries]
+    got = {r["id"]: (r["deliveries"], r["max_gap_seconds"], r["beyond"]) for r in redeliveries_beyond_horizon(spark.createDataFrame(rows, docs.ENVELOPE_DDL)).collect()}
+    want = {}
+    for uid in {u for u, _ in deliveries}:
+        times = sorted(s for u, s in deliveries if u == uid)
+        gaps = [b - a for a, b in zip(times, times[1:])]
+        if gaps and max(gaps) > 600:
+            want[uid] = (len(times), float(max(gaps)), sum(g > 600 for g in gaps))
+    assert got == want
