@@ -326,3 +326,24 @@ def test_invalid_sequences_become_one_replacement_per_maximal_subpart(spark):
     assert letters[b"a\xed\xa0\x80b"] == "a���b"
     assert letters[b"a\xc0\xafb"] == "a��b"
     assert letters[b"a\xe2\x82b"] == "a�b"
+
+
+def test_late_arrivals_read_only_exact_calendar_dates(spark):
+    from tillflow.plans.reports import late_arrivals
+
+    def day(value):
+        return docs.changed(lambda d: d["Transaction"].__setitem__("BusinessDayDate", value))
+
+    # Made-up business days; publish time is 2026-03-01 12:00 UTC plus the offset.
+    cases = {
+        "ok": (day("2026-02-27"), 0),
+        "same_day": (day("2026-03-01"), 0),
+        "bad_day": (day("2026-02-30"), 0),
+        "short": (day("2026-2-27"), 0),
+        "padded": (day(" 2026-02-27"), 0),
+        "newline": (day("2026-02-27\n"), 0),
+        "next_utc_day": (day("2026-02-28"), 13 * 3600),
+    }
+    rows = [docs.message(name, payload, seconds=offset) for name, (payload, offset) in cases.items()]
+    got = {r["message_id"]: r["days_late"] for r in late_arrivals(tx.route_messages(frame(spark, rows))).collect()}
+    assert got == {"ok": 2, "next_utc_day": 2}
