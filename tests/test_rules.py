@@ -347,3 +347,33 @@ def test_late_arrivals_read_only_exact_calendar_dates(spark):
     rows = [docs.message(name, payload, seconds=offset) for name, (payload, offset) in cases.items()]
     got = {r["message_id"]: r["days_late"] for r in late_arrivals(tx.route_messages(frame(spark, rows))).collect()}
     assert got == {"ok": 2, "next_utc_day": 2}
+
+
+def test_itemcount_is_compared_as_text(spark):
+    from tillflow.plans.reports import itemcount_mismatch
+
+    def count(value):
+        return docs.changed(lambda d: d["Transaction"]["RetailTransaction"].__setitem__("ItemCount", value))
+
+    # The made-up base document keeps one sale line.
+    rows = [docs.message(n, count(v)) for n, v in [("a", "1"), ("b", " 1"), ("c", "1.0"), ("d", None), ("e", 1), ("f", "2")]]
+    got = {r["message_id"]: (r["itemcount"], r["kept_lines"]) for r in itemcount_mismatch(tx.route_messages(frame(spark, rows))).collect()}
+    assert got == {"b": (" 1", 1), "c": ("1.0", 1), "d": (None, 1), "f": ("2", 1)}
+
+
+def test_sales_per_store_day_keep_null_groups_and_unreadable_totals(spark):
+    from decimal import Decimal
+
+    from tillflow.plans.reports import store_day_sales
+
+    def store_total(store, total):
+        def change(d):
+            d["Transaction"]["RetailStoreID"] = store
+            docs.request(d)["TENDER_TOTAL"] = total
+
+        return docs.changed(change)
+
+    cases = [("a", store_total(None, "1.50")), ("b", store_total(None, "2")), ("c", store_total(None, "1e3")), ("d", store_total("9", "x"))]
+    events = event_history(transaction_rows(tx.valid(tx.route_messages(frame(spark, [docs.message(n, p) for n, p in cases])))), NOW)
+    got = {r["retailstoreid"]: (r["transactions"], r["sale_lines"], r["tender_total"], r["unreadable_totals"]) for r in store_day_sales(events).collect()}
+    assert got == {None: (3, 3, Decimal("3.50"), 1), "9": (1, 1, Decimal("0.00"), 1)}
