@@ -169,7 +169,7 @@ def _component_of(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _crowd_links(buckets: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+def _crowd_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """The links that a comparison with each bucket's leader cannot show.
 
     Two texts may be similar to each other but not to the leader.  That needs a
@@ -179,6 +179,7 @@ def _crowd_links(buckets: DataFrame, components: DataFrame, texts: DataFrame) ->
     """
     members = _component_of(buckets.where(F.col("members") > 2), components)
     unresolved = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unresolved = _stored(unresolved, folder, "unresolved")
     tied = members.join(unresolved, "bucket", "left_semi").select("leader", "node").where("leader <> node")
     crowds = connected_components(tied)
     crowds = crowds.union(crowds.select("component", "component").distinct()).toDF("node", "crowd")
@@ -224,6 +225,8 @@ def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
 
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
+    # Stored first, aggregates join as plain tables, so that adaptive execution can split a very large bucket.
+    leaders = _stored(leaders, folder, "leaders")
     buckets = _stored(banded.join(leaders, "bucket"), folder, "buckets")
     candidates = documents.select(F.col(id).cast("long").alias("node"), F.col(text).alias("text"))
     texts = _stored(candidates.join(buckets.select("node").distinct(), "node"), folder, "texts")
@@ -244,7 +247,7 @@ def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     )
     links = _stored(links, folder, "links")
     components = connected_components(links)
-    components = connected_components(links.union(_crowd_links(buckets, components, texts)))
+    components = connected_components(links.union(_crowd_links(buckets, components, texts, folder)))
 
     grouped = _component_of(nodes.select("content", "node"), components).select("content", "component")
     return (

@@ -180,7 +180,8 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text")
     texts = documents.select(F.col(id).cast("long").alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("bytes"))
     runs = stored(texts.where((F.octet_length("bytes") >= LENGTH) & F.col("id").isNotNull()).mapInPandas(_runs, RUN), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("runs"), (F.min("content") < F.max("content")).alias("mixed")).where("runs > 1")
-    runs = stored(runs.join(anchors.drop("runs"), "anchor"), "repeated")
+    # Stored first, the anchors join as a plain table, so that adaptive execution can split a very common one.
+    runs = stored(runs.join(stored(anchors.drop("runs"), "anchors"), "anchor"), "repeated")
 
     kinds = runs.where("mixed").groupBy("anchor", "content").agg(F.count("*").alias("runs"), F.min(F.struct("id", "first", "windows")).alias("at"))
     kinds = stored(kinds, "kinds")
