@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillflow.session import run_folder
+
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -131,24 +133,32 @@ def base_failed() -> Column:
     return (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
 
 
-def learn_cutoffs(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang") -> list[Cutoff]:
-    """``choose_cutoffs`` over every document that ``labels`` (id, quality 0 or 1) covers; a NULL quality is no label."""
+def cutoffs_for(measured: DataFrame, labels: DataFrame, id: str = "doc_id") -> list[Cutoff]:
+    """``choose_cutoffs`` over every measured document that ``labels`` (id, quality 0 or 1) covers; NULL is no label."""
     known = labels.where(F.col("quality").isNotNull()).groupBy(id).agg(F.min("quality").alias("quality"))
-    held_out = documents.select(id, text, stratum).join(known, id)
-    return choose_cutoffs(measure(held_out, text, stratum, ("quality",)).where(~base_failed()), F.col("quality") == 1)
+    return choose_cutoffs(measured.join(known, id).where(~base_failed()), F.col("quality") == 1)
+
+
+def learn_cutoffs(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang") -> list[Cutoff]:
+    """``cutoffs_for`` unmeasured documents."""
+    return cutoffs_for(measure(documents, text, stratum, (id,)), labels, id)
 
 
-def judge_quality(documents: DataFrame, cutoffs: list[Cutoff], id: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
     """Measures and verdict of each document: id, measures, base_failed, kept.
 
     One row per input row, repeated and NULL ids included.  A NULL or empty
-    text has no words and fails.
+    text has no words and fails.  Texts are measured once; the measures, a few
+    numbers each, are written to the shared folder for learning and judging.
     """
-    measured = measure(documents, text, stratum, (id,))
-    return measured.select(id, "m.*", base_failed().alias("base_failed"), (~base_failed() & passes(cutoffs)).alias("kept"))
+    folder = run_folder(documents.sparkSession, "quality")
+    measure(documents, text, stratum, (id,)).write.parquet(folder)
+    measured = documents.sparkSession.read.parquet(folder)
+    kept = ~base_failed() & passes(cutoffs_for(measured, labels, id))
+    return measured.select(id, "m.*", base_failed().alias("base_failed"), kept.alias("kept"))
 
 
 def keep_good(documents: DataFrame, cutoffs: list[Cutoff], text: str = "text", stratum: str = "lang") -> DataFrame:
-    """The rows of ``documents``, with all their columns, that ``judge_quality`` keeps."""
+    """The rows of ``documents``, with all their columns, that pass the base rules and ``cutoffs``."""
     measured = measure(documents.select(F.struct("*").alias("row"), text, stratum), text, stratum, ("row",))
     return measured.where(~base_failed() & passes(cutoffs)).select("row.*")

@@ -12,7 +12,7 @@ from tillflow.llm.exact_dedup import find_copies
 from tillflow.llm.main_text import extract_main_text
 from tillflow.llm.mixture import draw_mixture
 from tillflow.llm.near_dedup import find_near_copies
-from tillflow.llm.quality import judge_quality, learn_cutoffs
+from tillflow.llm.quality import judge_quality
 from tillflow.llm.repeats import remove_repeats
 from tillflow.llm.secret_scan import FORMS, find_secrets
 from tillflow.llm.shards import shuffle_into_shards
@@ -112,9 +112,7 @@ def deduplicate_exactly(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document's text and whether it passes the quality rules."""
-    documents = _table(spark, folder, "documents")
-    cutoffs = learn_cutoffs(documents, _table(spark, folder, "labels"))
-    return judge_quality(documents, cutoffs).drop("n_lines")
+    return judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels")).drop("n_lines")
 
 
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
