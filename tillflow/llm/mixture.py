@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.session import run_folder
+
 CELL_BITS = 12  # a leaf's order is summed in 2**12 cells, so no task orders a whole leaf
 
 
@@ -87,6 +89,10 @@ def draw_mixture(
         .withColumn("epochs", F.coalesce(F.floor(F.try_divide("leaf_budget", "size")), F.lit(0)))
         .select(*names, "leaf_budget", "epochs", (F.col("leaf_budget") - F.col("epochs") * F.col("size")).alias("rest"))
     )
+    # Written once, the budgets are read as a small plain table instead of being worked out per use.
+    folder = run_folder(documents.sparkSession, "mixture")
+    budgets.write.parquet(folder)
+    budgets = documents.sparkSession.read.parquet(folder)
     order = F.xxhash64(F.lit(seed), F.col("epochs"), F.col("_id"))
     ordered = (
         placed.join(budgets, names)
