@@ -73,14 +73,27 @@ def test_job_frame_parses_each_payload_once(spark, odd_dir, keyed):
 
     prepared = prepare_responses(q.responses(spark, odd_dir)) if keyed else None
     outputs = process_messages(dedup_by_id(q.messages(spark, odd_dir)), prepared_responses=prepared, cache=False)
-    text = plan_text(outputs.cached)
+    assert plan_text(outputs.cached).count("parseJson") == 1
+    text = plan_text(outputs.tiers)
     assert text.count("parseJson") == (2 if keyed else 1)  # the payload, plus the responses when keyed
-    assert "parseJson(invoke(cast(payload" in text
-    assert text.count("parseJson(invoke(cast(payload") == 1
 
 
-def test_routing_balance_parses_once(spark, odd_dir):
-    assert plan_text(q.routing_balance(spark, odd_dir)).count("parseJson") == 1
+@pytest.mark.parametrize("name", ["dedup_by_id_query", "dedup_event_time_horizon"])
+def test_dedup_does_not_read_payloads(spark, odd_dir, name):
+    assert "payload" not in plan_text(getattr(q, name)(spark, odd_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["route_messages", "parse_transactions", "extract_receipt", "extract_receipt_first", "extract_sale_lines"]
+    + ["reject_reason_counts", "rejects_by_store_day", "receipt_disagreement", "sale_line_drops", "itemcount_mismatch"]
+    + ["late_arrivals", "barcode_collisions", "tier_history", "tier_history_keyed", "unmatched_transactions", "event_history"],
+)
+def test_payloads_are_not_shuffled(spark, odd_dir, name):
+    """What a shuffle moves is what stands below it; payloads end at the parse."""
+    text = plan_text(getattr(q, name)(spark, odd_dir))
+    aggregates = [line for line in text.splitlines() if "Aggregate(" in line or "Exchange" in line or "Join" in line]
+    assert aggregates and not any("payload#" in line for line in aggregates)
 
 
 @pytest.mark.parametrize(

@@ -14,6 +14,7 @@ per-barcode lookup against a loyalty-response table.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from tillflow.operators.loyalty import prepare_responses
 from tillflow.plans.batch import Targets, run_batch_job
@@ -34,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--files", help="drop folder of *.json POS documents to backfill from")
     batch.add_argument("--warehouse", required=True, help="folder that holds the three tables")
     batch.add_argument("--prefix", default="pos", help="table name prefix")
+    batch.add_argument("--now", type=dt.datetime.fromisoformat, help="time to stamp rows with, UTC unless it names an offset (default: now)")
     batch.add_argument("--run-id", help="write replaceable partitions under this id, so the run can be repeated")
 
     stream = jobs.add_parser("stream", help="run the continuous job")
@@ -61,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             messages = read_document_files(spark, args.files)
         prepared = prepare_responses(responses) if responses is not None else None
-        run_batch_job(messages, Targets.under(args.warehouse, args.prefix), prepared_responses=prepared, run_id=args.run_id)
+        run_batch_job(messages, Targets.under(args.warehouse, args.prefix), args.now, prepared, run_id=args.run_id)
         return
     config = PipelineConfig(
         warehouse=args.warehouse,

@@ -2,10 +2,9 @@
 
 from tillflow.functions.json import at, is_object, json_path, present, text_at, variant_text, with_parsed
 from tillflow.functions.keys import answer_key, lookup_key
-from tillflow.functions.text import DEFAULT_NOW, MONEY_PATTERN, millis, money, now_column, utc_date, utf8_text
+from tillflow.functions.text import MONEY_PATTERN, millis, money, now_column, utc_date, utf8_text
 
 __all__ = [
-    "DEFAULT_NOW",
     "answer_key",
     "lookup_key",
     "MONEY_PATTERN",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Key = str | int
+END = "~end of document~"
 
 
 def json_path(*keys: Key) -> str:
@@ -65,5 +66,12 @@ def with_parsed(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
     The parse sits under a one-element ``explode``.  Catalyst cannot push a
     filter on the parsed value below a generator, so later predicates and
     projections all read this one column instead of each repeating the parse.
+
+    The parser ignores whatever follows a complete document.  So the text is
+    parsed as the first element of an array that ends in a marker, and counts
+    only if the marker is the second: text after the document, or a second
+    document, makes it invalid.
     """
-    return df.select("*", F.explode(F.array(F.try_parse_json(text))).alias(name))
+    wrapped = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]'))))
+    whole = F.transform(wrapped, lambda w: F.when(text_at(w, 1) == END, at(w, 0)))
+    return df.select("*", F.explode(whole).alias(name))

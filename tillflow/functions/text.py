@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 # (\z is the absolute end of input; $ would also accept a trailing line break).
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 
-# Default run time of batch jobs when the caller gives none.
-DEFAULT_NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
-
 
 def utf8_text(payload: Column | str) -> Column:
     """Bytes decoded as UTF-8, each invalid byte sequence replaced by U+FFFD.
@@ -39,10 +36,11 @@ def now_column(now: dt.datetime | Column | None) -> Column:
     """The run time as a millisecond timestamp column.
 
     A naive datetime is taken as UTC; a column (such as a micro-batch's
-    arrival time) is truncated as it is.
+    arrival time) is truncated as it is.  None is the time at which the query
+    starts.
     """
     if now is None:
-        now = DEFAULT_NOW
+        now = F.current_timestamp()
     if isinstance(now, Column):
         return millis(now)
     if now.tzinfo is None:

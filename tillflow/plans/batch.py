@@ -13,6 +13,7 @@ the same, and ``enrich_and_project`` is shared by both.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,7 +31,7 @@ from tillflow.operators.transactions import (
     route_messages,
     sale_lines,
 )
-from tillflow.session import checkpoint_root
+from tillflow.session import run_folder
 from tillflow.schemas import DEAD_LETTERS, EVENT_HISTORY, TIER_HISTORY
 from tillflow.sinks.tables import append_dead_letters, append_event_history, append_tier_history, replace_batch
 
@@ -56,8 +57,8 @@ class Targets:
 class Outputs:
     """The three output frames of one run, projected from one routed frame.
 
-    ``cached`` is that frame: enriched valid rows and rejected messages, told
-    apart by ``reject_reason``; it is cached unless the caller asked not to.
+    ``cached`` is that frame: valid rows and rejected messages, told apart by
+    ``reject_reason``; it is cached unless the caller asked not to.
     """
 
     events: DataFrame
@@ -93,25 +94,18 @@ def routed_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has task slots.
-
-    Routing is CPU-bound and runs in the scan's tasks.  A small input stored as
-    one unsplittable row group would be parsed by a single task, so such an
-    input is repartitioned round-robin first.  Large inputs already have more
-    splits than slots and are left as they are, with no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
-def route_and_dedup(messages: DataFrame, id_attr: str = ID_ATTRIBUTE) -> DataFrame:
+def route_and_dedup(messages: DataFrame, id_attr: str = ID_ATTRIBUTE, columns: Sequence[str] | None = None) -> DataFrame:
     """Routed rows (see ``routed_rows``) of the messages that survive dedup by id.
 
     The dedup key is taken from the attributes first, the rows are routed
     map-side, and only then are they shuffled to pick one survivor per key.
+    With ``columns``, only these are extracted and shuffled, besides
+    message_id, publish_time and reject_reason.
     """
-    return first_per_key(routed_rows(spread(messages).withColumn(KEY, dedup_key(id_attr))))
+    rows = routed_rows(messages.withColumn(KEY, dedup_key(id_attr)))
+    if columns is not None:
+        rows = rows.select(KEY, "message_id", "publish_time", "reject_reason", *columns)
+    return first_per_key(rows)
 
 
 def enrich_and_project(
@@ -121,37 +115,42 @@ def enrich_and_project(
     cache: bool = True,
     durable: bool = False,
 ) -> Outputs:
-    """Attach loyalty data to routed rows and build the three output frames.
-
-    The combined frame holds, per message, either the extracted transaction
-    with its loyalty fields (valid rows) or the original message (rejected
-    rows).  The three writes read it instead of routing again.  By default it
-    is cached, and a lost executor recomputes its blocks from the input.
-    With ``durable`` it is checkpointed to the shared checkpoint folder
-    instead, which cuts the lineage: a long backfill that loses executors
-    rereads those files rather than redoing the dedup and the parse.  With
-    ``prepared_responses`` the loyalty lookup is a left join on barcode, in
-    which rejected rows simply find no match.
+    """Build the three output frames from routed rows, attaching loyalty data to the tier rows.
+
+    The three writes read the routed rows once more each instead of routing
+    again.  By default these are cached, and a lost executor recomputes its
+    blocks from the input.  With ``durable`` they are written as Parquet to
+    the shared folder instead: a long backfill that loses executors rereads
+    those files rather than redoing the dedup and the parse, and each write
+    reads only its own columns.  With ``prepared_responses`` the loyalty
+    lookup is a left join on barcode, which only valid rows take part in.
     """
-    if prepared_responses is None:
-        combined = enrich_loyalty_constant(rows, now)
-    else:
-        combined = enrich_loyalty_keyed(rows, prepared_responses, now).drop("loyalty_response")
     if durable:
-        checkpoint_root(combined.sparkSession)
-        combined = combined.checkpoint(eager=True)
+        spark = rows.sparkSession
+        folder = run_folder(spark, "routed")
+        rows.write.parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
     elif cache:
-        combined = combined.persist(StorageLevel.MEMORY_AND_DISK)
-    good = combined.where(F.col("reject_reason").isNull())
-    bad = combined.where(F.col("reject_reason").isNotNull())
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    good = rows.where(F.col("reject_reason").isNull())
     return Outputs(
         events=event_history(good, now),
-        tiers=tier_history(good),
-        letters=dead_letters(bad),
-        cached=combined,
+        tiers=tier_rows(good, now, prepared_responses),
+        letters=dead_letters(rows.where(F.col("reject_reason").isNotNull())),
+        cached=rows,
     )
 
 
+def tier_rows(
+    good: DataFrame, now: dt.datetime | Column | None = None, prepared_responses: DataFrame | None = None
+) -> DataFrame:
+    """Tier-history rows of valid routed rows: with the fixed response, or each with its own."""
+    columns = ["message_id", "barcode", *[c for c in ("arrival_time",) if c in good.columns]]
+    if prepared_responses is None:
+        return tier_history(enrich_loyalty_constant(good.select(*columns), now))
+    return tier_history(enrich_loyalty_keyed(good.select(*columns), prepared_responses, now))
+
+
 def process_messages(
     messages: DataFrame,
     now: dt.datetime | Column | None = None,
@@ -173,8 +172,10 @@ def run_batch_job(
 ) -> None:
     """Deduplicate, validate, enrich and append once over ``messages`` (envelope rows).
 
-    The routed frame is checkpointed (``durable``) before the three writes,
-    so that their inputs survive executor loss without recomputation.
+    The routed rows are written to the shared folder (``durable``) before the
+    three writes, so that their inputs survive executor loss without
+    recomputation.  ``now`` stamps all rows of the run; it defaults to the
+    current time.
 
     Without ``run_id`` the rows are plain appends to unpartitioned tables.
     With it, each table gets the rows as partition ``(stream_id=run_id,
@@ -182,6 +183,7 @@ def run_batch_job(
     between its writes can be rerun with the same ``run_id`` and replaces
     only its own rows, and backfills can share tables with a stream.
     """
+    now = now or dt.datetime.now(dt.timezone.utc)
     outputs = enrich_and_project(route_and_dedup(messages), now, prepared_responses, durable=durable)
     try:
         if run_id is None:

@@ -13,12 +13,14 @@ read back from their tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.functions.text import DEFAULT_NOW
-from tillflow.operators.dedup import dedup_by_id, dedup_by_id_stream, dedup_within_event_time
-from tillflow.operators.history import transaction_rows
+from tillflow.operators.dedup import KEY, dedup_by_id, dedup_by_id_stream, dedup_key, dedup_within_event_time, first_per_key
+from tillflow.operators.history import dead_letters as letter_rows
+from tillflow.operators.history import event_history as event_rows
 from tillflow.operators.loyalty import (
     LOYALTY_FIELDS,
     enrich_loyalty_constant,
@@ -28,7 +30,7 @@ from tillflow.operators.loyalty import (
 )
 from tillflow.operators import transactions as tx
 from tillflow.plans import reports
-from tillflow.plans.batch import Targets, enrich_and_project, route_and_dedup, run_batch_job
+from tillflow.plans.batch import Targets, route_and_dedup, run_batch_job, tier_rows
 from tillflow.schemas import (
     DEAD_LETTERS,
     DOCUMENT_FILES,
@@ -49,7 +51,8 @@ from tillflow.sources.messages import message_stream as open_message_stream
 from tillflow.sources.messages import read_message_table, to_envelope
 from tillflow.streaming.job import PipelineConfig, run_pipeline, start_pipeline
 
-NOW = DEFAULT_NOW
+# These queries stamp their rows with one fixed time, so that results can be compared.
+NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- inputs
@@ -71,12 +74,33 @@ def file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_FILES).parquet(_table(data_dir, "order_files"))
 
 
-def routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.route_messages(dedup_by_id(messages(spark, data_dir)))
+def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages without their payloads: all that dedup needs."""
+    return messages(spark, data_dir).select("message_id", "publish_time", "attributes")
 
 
-def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transaction_rows(tx.valid(routed(spark, data_dir)))
+def judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated messages with their reject_reason; payloads are judged before the dedup shuffle."""
+    keyed = messages(spark, data_dir).withColumn(KEY, dedup_key())
+    return first_per_key(
+        tx.route_messages(keyed).select(KEY, "message_id", "publish_time", "attributes", "reject_reason")
+    )
+
+
+def _of_survivors(spark: SparkSession, data_dir: str, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``extract`` reads from each routed message that survives dedup.
+
+    It reads every delivery where it is scanned, so that only extracted values
+    are shuffled, never payloads.  Rows of exact repeats are equal and count once.
+    """
+    survivors = dedup_by_id(envelopes(spark, data_dir)).select("message_id")
+    extracted = extract(tx.route_messages(messages(spark, data_dir)))
+    return extracted.distinct().join(survivors, "message_id", "left_semi").select(*extracted.columns)
+
+
+def _transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """message_id, publish_time, barcode and other extracted ``columns`` of deduplicated valid messages."""
+    return tx.valid(route_and_dedup(messages(spark, data_dir), columns=["barcode", *columns]))
 
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -123,7 +147,7 @@ def broker_records_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_id_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_by_id(messages(spark, data_dir)).select("message_id", "publish_time", "id")
+    return dedup_by_id(envelopes(spark, data_dir)).select("message_id", "publish_time", "id")
 
 
 def dedup_by_id_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +168,7 @@ def dedup_by_id_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_event_time_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dedup by id within a ten-minute event-time horizon on publish_time."""
-    return dedup_within_event_time(messages(spark, data_dir)).select("message_id", "publish_time", "id")
+    return dedup_within_event_time(envelopes(spark, data_dir)).select("message_id", "publish_time", "id")
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,47 +183,47 @@ def redeliveries_beyond_horizon(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routed(spark, data_dir).select("message_id", "reject_reason")
+    return judged(spark, data_dir).select("message_id", "reject_reason")
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.parse_transactions(routed(spark, data_dir))
+    return _of_survivors(spark, data_dir, tx.parse_transactions)
 
 
 def extract_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.extract_receipt(routed(spark, data_dir))
+    return _of_survivors(spark, data_dir, tx.extract_receipt)
 
 
 def extract_receipt_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.extract_receipt(routed(spark, data_dir), index=0)
+    return _of_survivors(spark, data_dir, partial(tx.extract_receipt, index=0))
 
 
 def extract_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.extract_sale_lines(routed(spark, data_dir))
+    return _of_survivors(spark, data_dir, tx.extract_sale_lines)
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.reject_reason_counts(routed(spark, data_dir))
+    return reports.reject_reason_counts(judged(spark, data_dir))
 
 
 def receipt_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.receipt_disagreement(routed(spark, data_dir))
+    return _of_survivors(spark, data_dir, reports.receipt_disagreement)
 
 
 def sale_line_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sale_line_drops(routed(spark, data_dir))
+    return _of_survivors(spark, data_dir, reports.sale_line_drops)
 
 
 def itemcount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.itemcount_mismatch(routed(spark, data_dir))
+    return _of_survivors(spark, data_dir, reports.itemcount_mismatch)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_arrivals(routed(spark, data_dir))
+    return _of_survivors(spark, data_dir, reports.late_arrivals)
 
 
 def barcode_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.barcode_collisions(routed(spark, data_dir))
+    return reports.barcode_collisions(_of_survivors(spark, data_dir, reports.carried_barcodes))
 
 
 # ---------------------------------------------------------------- loyalty
@@ -229,7 +253,9 @@ def loyalty_response_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.unmatched_transactions(_transactions(spark, data_dir), responses(spark, data_dir))
+    return reports.unmatched_transactions(
+        _transactions(spark, data_dir, "retailstoreid", "businessdaydate"), responses(spark, data_dir)
+    )
 
 
 def member_current_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,25 +272,22 @@ def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 # dedup shuffle), so what these queries return is what the jobs write.
 
 
-def _outputs(spark: SparkSession, data_dir: str, now: dt.datetime = NOW, keyed: bool = False):
-    prepared = prepare_responses(responses(spark, data_dir)) if keyed else None
-    return enrich_and_project(route_and_dedup(messages(spark, data_dir)), now, prepared, cache=False)
-
-
 def event_history(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    return _outputs(spark, data_dir, now).events
+    columns = [*tx.HEADER_PATHS, *tx.RECEIPT_PATHS, "line_items"]
+    return event_rows(tx.valid(route_and_dedup(messages(spark, data_dir), columns=columns)), now)
 
 
 def tier_history(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    return _outputs(spark, data_dir, now).tiers
+    return tier_rows(_transactions(spark, data_dir), now)
 
 
 def tier_history_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _outputs(spark, data_dir, keyed=True).tiers
+    return tier_rows(_transactions(spark, data_dir), NOW, prepare_responses(responses(spark, data_dir)))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _outputs(spark, data_dir).letters
+    letters = route_and_dedup(messages(spark, data_dir), columns=["attributes", "payload"])
+    return letter_rows(tx.rejected(letters))
 
 
 def event_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,13 +307,21 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the message table, of its deduplicated messages and of the three tables that a batch run writes."""
     table = read_message_table(spark, _table(data_dir, "pos_messages"))
-    outputs = enrich_and_project(route_and_dedup(messages(spark, data_dir)), NOW, cache=False)
-    return reports.routing_balance(table, outputs.cached)
+    targets = Targets.under(run_folder(spark, "routing_balance"))
+    run_batch_job(messages(spark, data_dir), targets, NOW)
+    return reports.routing_balance(
+        table,
+        dedup_by_id(envelopes(spark, data_dir)),
+        read_table(spark, targets.event_history, EVENT_HISTORY),
+        read_table(spark, targets.tier_history, TIER_HISTORY),
+        read_table(spark, targets.dead_letters, DEAD_LETTERS),
+    )
 
 
 def rejects_by_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rejects_by_store_day(routed(spark, data_dir))
+    return reports.rejects_by_store_day(judged(spark, data_dir))
 
 
 def operator_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:

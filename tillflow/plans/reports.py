@@ -40,31 +40,21 @@ def reject_reason_counts(routed: DataFrame) -> DataFrame:
     )
 
 
-def routing_balance(table: DataFrame, combined: DataFrame) -> DataFrame:
-    """One row of counts that shows every deduplicated message landed in exactly one output.
-
-    ``table`` is the raw message table; ``combined`` is the one routed and
-    enriched frame that the three tables are projected from
-    (``tillflow.plans.batch.process_messages``): event and tier rows are its
-    valid rows, dead letters its rejected ones.  Counting that frame reads
-    each payload once instead of once per table.  The two single-row
-    aggregates are stacked and folded into one row without a join.
+def routing_balance(
+    table: DataFrame, deduplicated: DataFrame, events: DataFrame, tiers: DataFrame, letters: DataFrame
+) -> DataFrame:
+    """One row of counts that shows whether every deduplicated message landed in exactly one output.
+
+    ``table`` is the raw message table, ``deduplicated`` its messages that
+    survive dedup, and the others are the three tables that a job wrote.  Each
+    is counted on its own, so a row lost or doubled on the way unbalances the
+    report.
     """
-    names = ("rows_in", "deliveries", "deduplicated", "event_rows", "tier_rows", "dead_letter_rows")
-    is_valid = F.col("reject_reason").isNull()
-    stacked = table.agg(
-        F.count(F.lit(1)).alias("rows_in"), F.count_distinct("message_id").alias("deliveries")
-    ).unionByName(
-        combined.agg(
-            F.count(F.lit(1)).alias("deduplicated"),
-            F.count(F.when(is_valid, 1)).alias("event_rows"),
-            # The tier projection is one row per enriched valid row, as the event projection is.
-            F.count(F.when(is_valid, 1)).alias("tier_rows"),
-            F.count(F.when(~is_valid, 1)).alias("dead_letter_rows"),
-        ),
-        allowMissingColumns=True,
-    )
-    return stacked.agg(*[F.max(name).cast("bigint").alias(name) for name in names])
+    counted = {"deduplicated": deduplicated, "event_rows": events, "tier_rows": tiers, "dead_letter_rows": letters}
+    stacked = table.agg(F.count(F.lit(1)).alias("rows_in"), F.count_distinct("message_id").alias("deliveries"))
+    for name, rows in counted.items():
+        stacked = stacked.unionByName(rows.agg(F.count(F.lit(1)).alias(name)), allowMissingColumns=True)
+    return stacked.agg(*[F.max(name).cast("bigint").alias(name) for name in ("rows_in", "deliveries", *counted)])
 
 
 def dead_letter_triage(letters: DataFrame) -> DataFrame:
@@ -139,21 +129,31 @@ def redeliveries_beyond_horizon(messages: DataFrame, horizon_seconds: float = 60
 # ---------------------------------------------------------------- documents
 
 
-def barcode_collisions(routed: DataFrame) -> DataFrame:
-    """Receipt barcodes carried by two or more valid deliveries.
+def carried_barcodes(routed: DataFrame) -> DataFrame:
+    """message_id, barcode, store and SHA-256 payload digest of valid deliveries that carry a barcode."""
+    return (
+        routed.where(F.col("reject_reason").isNull())
+        .select(
+            "message_id",
+            receipt_field("barcode").alias("barcode"),
+            header_field("retailstoreid").alias("retailstoreid"),
+            F.sha2("payload", 256).alias("payload_digest"),
+        )
+        .where(F.col("barcode").isNotNull())
+    )
+
 
-    distinct_payloads compares payloads by SHA-256 digest; stores counts
-    distinct non-NULL store ids.
+def barcode_collisions(carried: DataFrame) -> DataFrame:
+    """Receipt barcodes carried by two or more valid deliveries (rows of ``carried_barcodes``).
+
+    distinct_payloads compares payloads by digest; stores counts distinct
+    non-NULL store ids.
     """
-    valid = routed.where(F.col("reject_reason").isNull()).select(
-        "payload", header_field("retailstoreid").alias("retailstoreid"), receipt_field("barcode").alias("barcode")
-    )
     return (
-        valid.where(F.col("barcode").isNotNull())
-        .groupBy("barcode")
+        carried.groupBy("barcode")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct(F.sha2("payload", 256)).alias("distinct_payloads"),
+            F.count_distinct("payload_digest").alias("distinct_payloads"),
             F.count_distinct("retailstoreid").alias("stores"),
         )
         .where(F.col("deliveries") >= 2)

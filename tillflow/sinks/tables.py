@@ -15,9 +15,11 @@ nor doubles rows.  Readers drop the two partition columns with ``read_table``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tillflow.schemas import DEAD_LETTERS, EVENT_HISTORY, TIER_HISTORY, ddl
 
@@ -48,14 +50,19 @@ def _read(spark: SparkSession, target: str, table_format: str) -> DataFrame:
     return spark.table(target) if not _is_path(target) else spark.read.format(table_format).load(target)
 
 
+def _plain(kind: DataType) -> str:
+    """A type's name; whether parts may be NULL is left out, since storage does not keep it."""
+    return kind.simpleString()
+
+
 def _check_existing(
     spark: SparkSession, target: str, schema: StructType, table_format: str = "parquet", extra: tuple = ()
 ) -> None:
     current = _read(spark, target, table_format).schema
-    names = [f.name for f in current.fields if f.name not in extra]
-    expected = [f.name for f in schema.fields]
-    if names != expected:
-        raise ValueError(f"table {target} has columns {names}, expected {expected}")
+    found = [(f.name, _plain(f.dataType)) for f in current.fields if f.name not in extra]
+    expected = [(f.name, _plain(f.dataType)) for f in schema.fields]
+    if found != expected:
+        raise ValueError(f"table {target} has columns {found}, expected {expected}")
 
 
 def append_table(df: DataFrame, target: str, schema: StructType, table_format: str = "parquet") -> None:
@@ -83,25 +90,27 @@ def append_dead_letters(df: DataFrame, target: str, table_format: str = "parquet
     append_table(df, target, DEAD_LETTERS, table_format)
 
 
-def replace_batch(df: DataFrame, target: str, schema: StructType, stream_id: str, batch_id: int) -> None:
+def _partition_value(value: str) -> str:
+    """A value as it stands in a partition folder's name, with special characters escaped."""
+    return re.sub(r"[^\w .-]", lambda m: f"%{ord(m[0]):02X}", value, flags=re.ASCII)
+
+
+def replace_batch(
+    df: DataFrame, target: str, schema: StructType, stream_id: str, batch_id: int, files: int | None = None
+) -> None:
     """Write one micro-batch's rows as partition (stream_id, batch_id) of a path table.
 
-    Dynamic partition overwrite replaces only the partitions being written,
-    so a retried batch rewrites its own rows and leaves every other batch
-    alone.  Other partitions are never rewritten.
+    The partition's folder is overwritten as a whole: a retried batch, or a run
+    repeated over a repaired source, replaces all rows it wrote before, also
+    when it now has none.  An empty batch leaves a file without rows, so the
+    table can always be read.  Other partitions are never touched.  ``files``
+    limits the number of files, and with it the tasks that write them.
     """
     if not _is_path(target):
         raise ValueError("streaming targets are storage paths")
-    rows = _conform(df, schema).withColumn("stream_id", F.lit(stream_id)).withColumn(
-        "batch_id", F.lit(int(batch_id)).cast("long")
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*BATCH_COLUMNS)
-        .format("parquet")
-        .save(target)
-    )
+    rows = _conform(df, schema)
+    folder = f"{target.rstrip('/')}/stream_id={_partition_value(stream_id)}/batch_id={int(batch_id)}"
+    (rows.coalesce(files) if files else rows).write.mode("overwrite").parquet(folder)
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
