@@ -61,6 +61,9 @@ class Lines(HTMLParser):
         self.free = self.articles = self.links = 0
         self.left_out: tuple[str, int] | None = None  # the open part that is left out; how deep in tags of its name
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)  # as browsers do; the base class fails on unknown ones
+
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
