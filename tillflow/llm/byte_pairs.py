@@ -25,8 +25,9 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # cut there first and each cut-out word be split only once.
 WORD_START = re.compile(r" (?=\S)")
 WIDTHS = (4, 8, 16, 32, 64, 128, 256, 512)  # longer pieces are merged one by one
-CELLS = 1 << 22  # of one matrix
-KNOWN_WORDS = 500_000  # encoded words a worker remembers
+CELLS = 1 << 20  # of one matrix
+KNOWN_WORDS = 200_000  # encoded words a worker remembers
+TEXTS = 1000  # encoded together
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -201,7 +202,9 @@ def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], C
 
     @F.pandas_udf(BinaryType())
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary(ranks.value).encode(texts), dtype=object)
+        known = vocabulary(ranks.value)
+        ids = [known.encode(texts.iloc[start : start + TEXTS]) for start in range(0, len(texts), TEXTS)]
+        return pd.Series([packed for part in ids for packed in part], dtype=object)
 
     @F.pandas_udf(BinaryType())
     def decode(packed: pd.Series) -> pd.Series:

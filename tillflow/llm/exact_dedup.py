@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 96 << 20  # of distinct texts that a task holds at once
+BUCKET_BYTES = 32 << 20  # of distinct texts that a task holds at once
 FAN_OUT_BITS = 4  # a bucket that does not fit is dealt to 2**4 files
 
 
