@@ -110,10 +110,10 @@ def test_failure_between_writes_is_replayed_once(spark, setup, monkeypatch):
     write_batch(source, "b2.parquet", SECOND)
     real = job.replace_batch
 
-    def flaky(df, target, schema, stream_id, batch_id):
+    def flaky(df, target, schema, stream_id, batch_id, files=None):
         if batch_id == 1 and target == config.targets.tier_history:
             raise RuntimeError("simulated crash after the event-history write")
-        real(df, target, schema, stream_id, batch_id)
+        real(df, target, schema, stream_id, batch_id, files)
 
     monkeypatch.setattr(job, "replace_batch", flaky)
     with pytest.raises(Exception):
