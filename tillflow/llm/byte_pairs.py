@@ -25,9 +25,9 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # cut there first and each cut-out word be split only once.
 WORD_START = re.compile(r" (?=\S)")
 WIDTHS = (4, 8, 16, 32, 64, 128, 256, 512)  # longer pieces are merged one by one
-CELLS = 1 << 20  # of one matrix
+CELLS = 1 << 17  # of one matrix
 KNOWN_WORDS = 200_000  # encoded words a worker remembers
-TEXTS = 1000  # encoded together
+TEXTS = 250  # encoded together
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -80,13 +80,14 @@ class Vocabulary:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.pairs = {
-            (ranks[token[:i]], ranks[token[i:]]): rank
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        }
-        self.table = PairTable(self.pairs)
+        self.table = PairTable(
+            {
+                (ranks[token[:i]], ranks[token[i:]]): rank
+                for token, rank in ranks.items()
+                for i in range(1, len(token))
+                if token[:i] in ranks and token[i:] in ranks
+            }
+        )
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
 
@@ -168,7 +169,12 @@ class Vocabulary:
         """The same merges for one very long piece, with its pairs in a heap by rank and place."""
         ids = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(self.pairs[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.pairs]
+
+        def merges_into(left: int, right: int) -> int | None:
+            return self.ranks.get(self.tokens[left] + self.tokens[right])
+
+        pairs = enumerate(zip(ids, ids[1:]))
+        heap = [(merged, i, *pair) for i, pair in pairs if (merged := merges_into(*pair)) is not None]
         heapq.heapify(heap)
         while heap:
             merged, i, left, right = heapq.heappop(heap)
@@ -179,8 +185,8 @@ class Vocabulary:
             if after[j] < len(ids):
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(ids) and (pair := (ids[a], ids[b])) in self.pairs:
-                    heapq.heappush(heap, (self.pairs[pair], a, *pair))
+                if a >= 0 and b < len(ids) and (merged := merges_into(ids[a], ids[b])) is not None:
+                    heapq.heappush(heap, (merged, a, ids[a], ids[b]))
         return np.array([i for i in ids if i >= 0], "<u4").tobytes()
 
 
