@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections import Counter, defaultdict
+from decimal import Decimal
+from itertools import combinations
 
 import model
 import pytest
@@ -537,3 +539,74 @@ def test_loyalty_lookup_latency(spark, tables):
         latency = None if t is None else (t - m["publish_time"]) / dt.timedelta(seconds=1)
         want.append(dict(message_id=m["message_id"], barcode=bc, publish_time=m["publish_time"], first_response_time=t, latency_seconds=latency))
     check(q.loyalty_lookup_latency(spark, tables["dir"]), want)
+
+
+def test_broker_backfill(spark, tables):
+    routed = [model.route(m) for m in model.dedup(_record_messages(tables))]
+    check(q.broker_backfill(spark, tables["dir"]), [model.event_row(m) for m in routed if m["reason"] is None])
+
+
+def test_member_tier_timeline(spark, tables):
+    moments = defaultdict(dict)
+    for r in tables["responses"]:
+        values, _ = model.loyalty_fields(r["response"])
+        party, tier = values["party_id"], (values["loyalty_member_current_tier"] or "").strip(" ").lower()
+        if party and tier:
+            at = model.naive_utc(r["response_time"])
+            moments[party][at] = max(tier, moments[party].get(at, ""))
+    want = []
+    for party, tiers in moments.items():
+        periods = []
+        for at, tier in sorted(tiers.items()):
+            if not periods or periods[-1]["tier"] != tier:
+                before = periods[-1]["tier"] if periods else None
+                periods.append(dict(party_id=party, tier=tier, valid_from=at, valid_to=None, previous_tier=before))
+        for period, following in zip(periods, periods[1:]):
+            period["valid_to"] = following["valid_from"]
+        want += periods
+    check(q.member_tier_timeline(spark, tables["dir"]), want)
+
+
+def _kept_items(m):
+    """The elements of LineItem that ``model.lines`` keeps."""
+    items = model.get(m["doc"], "Transaction", "RetailTransaction", "LineItem")
+    return [x for x in items if "SequenceNumber" in x and isinstance(x.get("Sale"), dict) and all(k in x["Sale"] for k in model.SALE)]
+
+
+def test_voided_sales_audit(spark, tables):
+    tills = {}
+    for m in tables["valid"]:
+        head = model.header(m)
+        till = tills.setdefault((head["retailstoreid"], head["workstationid"]), [0, 0, 0, 0, Decimal("0.00"), Decimal("0.00")])
+        cancelled = model.text(model.get(m["doc"], "Transaction", "-CancelFlag")) == "true"
+        till[0] += 1
+        till[1] += cancelled
+        for x in _kept_items(m):
+            void = model.text(x.get("-VoidFlag")) == "true"
+            amount = model.money(model.text(x["Sale"]["ExtendedDiscountAmount"])) or 0
+            till[2] += 1
+            till[3] += void
+            till[4] += amount
+            till[5] += amount if void or cancelled else 0
+    names = ["transactions", "cancelled", "sale_lines", "void_lines", "booked_amount", "overstated_amount"]
+    want = [dict(retailstoreid=s, workstationid=w, **dict(zip(names, counts))) for (s, w), counts in tills.items()]
+    check(q.voided_sales_audit(spark, tables["dir"]), want)
+
+
+def test_department_affinity(spark, tables):
+    alone, pairs, total = Counter(), Counter(), 0
+    for m in tables["valid"]:
+        held = set()
+        for x in _kept_items(m):
+            ids = x["Sale"].get("ItemID")
+            for i in ids if isinstance(ids, list) else [ids]:
+                if isinstance(i, dict) and model.text(i.get("-Type")) == "POSDepartment" and model.text(i.get("#text")):
+                    held.add(model.text(i["#text"]))
+        total += bool(held)
+        alone.update(held)
+        pairs.update(combinations(sorted(held), 2))
+    want = [
+        dict(department_a=a, department_b=b, baskets=n, baskets_a=alone[a], baskets_b=alone[b], lift=n * total / (alone[a] * alone[b]))
+        for (a, b), n in pairs.items()
+    ]
+    check(q.department_affinity(spark, tables["dir"]), want)

@@ -20,6 +20,7 @@ from tillflow.operators.loyalty import prepare_responses
 from tillflow.plans.batch import Targets, run_batch_job
 from tillflow.schemas import LOYALTY_RESPONSES
 from tillflow.session import build_session
+from tillflow.sources.broker import read_broker_records, records_to_envelope
 from tillflow.sources.files import read_document_files
 from tillflow.sources.messages import read_message_table, to_envelope
 from tillflow.streaming.job import SOURCE_KINDS, PipelineConfig, run_pipeline
@@ -33,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     source = batch.add_mutually_exclusive_group(required=True)
     source.add_argument("--messages", help="message table (Parquet) to backfill from")
     source.add_argument("--files", help="drop folder of *.json POS documents to backfill from")
+    source.add_argument("--records", help="table of stored broker records (Parquet) to backfill from")
     batch.add_argument("--warehouse", required=True, help="folder that holds the three tables")
     batch.add_argument("--prefix", default="pos", help="table name prefix")
     batch.add_argument("--now", type=dt.datetime.fromisoformat, help="time to stamp rows with, UTC unless it names an offset (default: now)")
@@ -60,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "batch":
         if args.messages:
             messages = to_envelope(read_message_table(spark, args.messages))
+        elif args.records:
+            messages = records_to_envelope(read_broker_records(spark, args.records))
         else:
             messages = read_document_files(spark, args.files)
         prepared = prepare_responses(responses) if responses is not None else None

@@ -36,6 +36,8 @@ without sale lines, is valid.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,13 +78,6 @@ SALE_FIELDS = {
 
 REJECT_REASONS = ("malformed_json", "missing_transaction", "bad_receipt", "missing_field", "bad_line_items")
 
-_SALE_TYPE = "struct<" + ", ".join(f"`{key}`: variant" for key in SALE_FIELDS.values()) + ">"
-# LineItem read as typed elements: only SequenceNumber and the five sale keys are
-# copied out of the document.  The cast is lenient per element and per field: a
-# non-object element, or a Sale that is not an object, becomes NULL on its own.
-_LINE_TYPE = f"array<struct<SequenceNumber: variant, Sale: {_SALE_TYPE}>>"
-
-
 def receipt_path(index: int = RECEIPT_INDEX) -> tuple:
     return (*TRANSACTION, "stmt:TransactionExtension", "stmt:Receipt", index, "receipt", "request")
 
@@ -118,24 +113,34 @@ def line_item_objects(doc: str = "doc") -> Column:
     return at(doc, *LINE_ITEMS, as_type="array<struct<>>")
 
 
-def sale_lines(doc: str = "doc") -> Column:
-    """The kept sale lines, in document order, as an array of six-string structs.
+def kept_line_items(doc: str = "doc", line_keys: Sequence[str] = (), sale_keys: Sequence[str] = ()) -> Column:
+    """The LineItem elements that are sale lines, in document order, as structs of variants.
 
     A line is kept when SequenceNumber is present and Sale is an object
     holding all five sale keys (a JSON null counts as present).  Tax,
     discount and tender lines, sale lines missing a key and non-object Sale
-    values are dropped silently; void flags are not read.
+    values are dropped silently; void flags play no part.
+
+    Only SequenceNumber, the five sale keys and the further ``line_keys`` and
+    ``sale_keys`` are copied out of the document.  The cast is lenient per
+    element and per field: a non-object element, or a Sale that is not an
+    object, becomes NULL on its own.
     """
-    candidates = at(doc, *LINE_ITEMS, as_type=_LINE_TYPE)
-    kept = F.filter(
-        candidates,
+    sale = ", ".join(f"`{key}`: variant" for key in (*SALE_FIELDS.values(), *sale_keys))
+    line = "".join(f"`{key}`: variant, " for key in ("SequenceNumber", *line_keys))
+    return F.filter(
+        at(doc, *LINE_ITEMS, as_type=f"array<struct<{line}Sale: struct<{sale}>>>"),
         lambda c: _all(
             [c["SequenceNumber"].isNotNull(), c["Sale"].isNotNull()]
             + [c["Sale"][key].isNotNull() for key in SALE_FIELDS.values()]
         ),
     )
+
+
+def sale_lines(doc: str = "doc") -> Column:
+    """The kept sale lines (see ``kept_line_items``) as an array of six-string structs."""
     return F.transform(
-        kept,
+        kept_line_items(doc),
         lambda c: F.struct(
             variant_text(c["SequenceNumber"]).alias("sequence_number"),
             *[variant_text(c["Sale"][key]).alias(name) for name, key in SALE_FIELDS.items()],

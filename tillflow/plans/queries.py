@@ -29,7 +29,7 @@ from tillflow.operators.loyalty import (
     prepare_responses,
 )
 from tillflow.operators import transactions as tx
-from tillflow.plans import reports
+from tillflow.plans import reports, sales
 from tillflow.plans.batch import Targets, route_and_dedup, run_batch_job, tier_rows
 from tillflow.schemas import (
     DEAD_LETTERS,
@@ -45,7 +45,7 @@ from tillflow.sinks.tables import append_event_history as append_events
 from tillflow.sinks.tables import append_tier_history as append_tiers
 from tillflow.sinks.tables import read_table
 from tillflow.sources.broker import broker_records_envelope as broker_envelope
-from tillflow.sources.broker import read_broker_records
+from tillflow.sources.broker import read_broker_records, records_to_envelope
 from tillflow.sources.files import document_files as files_to_messages
 from tillflow.sources.messages import message_stream as open_message_stream
 from tillflow.sources.messages import read_message_table, to_envelope
@@ -226,6 +226,14 @@ def barcode_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.barcode_collisions(_of_survivors(spark, data_dir, reports.carried_barcodes))
 
 
+def voided_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.voided_sales_audit(_of_survivors(spark, data_dir, sales.booked_amounts))
+
+
+def department_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.department_affinity(_of_survivors(spark, data_dir, sales.baskets))
+
+
 # ---------------------------------------------------------------- loyalty
 
 
@@ -262,6 +270,10 @@ def member_current_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.member_current_tier(responses(spark, data_dir))
 
 
+def member_tier_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.member_tier_timeline(responses(spark, data_dir))
+
+
 def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tier_movements(tier_history_keyed(spark, data_dir))
 
@@ -374,6 +386,13 @@ def drop_folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, targets.event_history, EVENT_HISTORY)
 
 
+def broker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job over the second deployment's stored broker records; event history read back."""
+    targets = Targets.under(run_folder(spark, "broker_backfill"), "broker")
+    run_batch_job(records_to_envelope(read_broker_records(spark, _table(data_dir, "stream_records"))), targets, NOW)
+    return read_table(spark, targets.event_history, EVENT_HISTORY)
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 

@@ -311,19 +311,24 @@ def unmatched_transactions(transactions: DataFrame, responses: DataFrame) -> Dat
     )
 
 
-def member_current_tier(responses: DataFrame) -> DataFrame:
-    """Each party's most recently reported current tier, over every response row."""
+def _reported_tiers(responses: DataFrame) -> DataFrame:
+    """Every response row that names both a party and its current tier."""
     parsed = with_parsed(responses, F.col("response"), "loyalty_doc").select(
         "barcode", "response_time", *loyalty_values("loyalty_doc")
     )
-    usable = parsed.where(
+    return parsed.where(
         F.col("party_id").isNotNull()
         & (F.col("party_id") != "")
         & F.col("loyalty_member_current_tier").isNotNull()
         & (F.col("loyalty_member_current_tier") != "")
     )
+
+
+def member_current_tier(responses: DataFrame) -> DataFrame:
+    """Each party's most recently reported current tier, over every response row."""
     return (
-        usable.groupBy("party_id")
+        _reported_tiers(responses)
+        .groupBy("party_id")
         .agg(
             F.max(F.struct("response_time", "loyalty_member_current_tier")).alias("_latest"),
             F.count_distinct("barcode").alias("barcodes"),
@@ -337,6 +342,36 @@ def member_current_tier(responses: DataFrame) -> DataFrame:
     )
 
 
+def member_tier_timeline(responses: DataFrame) -> DataFrame:
+    """Each party's periods in one tier, from the response that first reports it to the next period's start.
+
+    Tiers are compared in lower case without outer spaces; of several at one
+    moment the greatest counts.  Repeats within a day are dropped per party
+    and day first, so the answers of a very busy party are never ordered in
+    one task, only its days and changes are.
+    """
+    tier = F.lower(F.trim("loyalty_member_current_tier"))
+    moments = (
+        _reported_tiers(responses)
+        .select("party_id", "response_time", tier.alias("tier"))
+        .where("tier <> ''")
+        .groupBy("party_id", "response_time")
+        .agg(F.max("tier").alias("tier"))
+        .withColumn("day", utc_date("response_time"))
+    )
+    within_day = Window.partitionBy("party_id", "day").orderBy("response_time")
+    per_party = Window.partitionBy("party_id").orderBy("response_time")
+    changes = moments.withColumn("before", F.lag("tier").over(within_day)).where("before is null or before <> tier")
+    periods = changes.withColumn("previous_tier", F.lag("tier").over(per_party)).where("previous_tier is null or previous_tier <> tier")
+    return periods.select(
+        "party_id",
+        "tier",
+        F.col("response_time").alias("valid_from"),
+        F.lead("response_time").over(per_party).alias("valid_to"),
+        "previous_tier",
+    )
+
+
 def tier_movements(tiers: DataFrame) -> DataFrame:
     """Tier-history rows per (previous, current) tier pair, with distinct parties."""
     return tiers.groupBy(

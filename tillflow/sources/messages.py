@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.maps import map_of_last
 from tillflow.schemas import MESSAGE_TABLE
 
 
 def to_envelope(table: DataFrame) -> DataFrame:
     """Message-table rows as envelope rows: attributes become a map.
 
-    A NULL list stays NULL and an empty list gives an empty map.
+    A NULL list stays NULL and an empty list gives an empty map.  The last of a
+    repeated key wins.
     """
     return table.select(
         "message_id",
         F.col("publish_time").cast("timestamp").alias("publish_time"),
-        F.map_from_entries("attributes").alias("attributes"),
+        map_of_last(F.col("attributes")).alias("attributes"),
         "payload",
     )
 
