@@ -225,3 +225,20 @@ def test_event_time_stream_dedup_forgets_old_ids(spark, tmp_path):
     # before it and evicts state after its rows, so x is still remembered in batch 3 (x2
     # dropped) and forgotten by batch 4 (x3 admitted).
     assert got == ["x0", "x3", "y0"]
+
+
+def test_configured_sources_get_their_settings(spark, tmp_path, monkeypatch):
+    seen = {}
+    for reader in ("broker_record_stream", "document_file_stream", "kafka_record_stream"):
+        monkeypatch.setattr(job, reader, lambda spark, *args, reader=reader: seen.update({reader: args}))
+    common = dict(warehouse="w", checkpoint="c", max_files_per_trigger=3, file_pattern="a*.json")
+    job.open_source(spark, PipelineConfig(**common, source="in", source_kind="broker"))
+    job.open_source(spark, PipelineConfig(**common, source="in", source_kind="files"))
+    job.open_source(spark, PipelineConfig(**common, source="host:9092", source_kind="kafka", topic="tills"))
+    assert seen == {
+        "broker_record_stream": ("in", "a*.json", 3),
+        "document_file_stream": ("in", 3, "a*.json"),
+        "kafka_record_stream": ("host:9092", "tills"),
+    }
+    with pytest.raises(ValueError, match="topic"):
+        job.open_source(spark, PipelineConfig(**common, source="host:9092", source_kind="kafka"))

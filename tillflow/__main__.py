@@ -41,8 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--run-id", help="write replaceable partitions under this id, so the run can be repeated")
 
     stream = jobs.add_parser("stream", help="run the continuous job")
-    stream.add_argument("--source", required=True, help="folder the stream watches")
+    stream.add_argument("--source", required=True, help="folder the stream watches, or Kafka bootstrap servers")
     stream.add_argument("--source-kind", choices=SOURCE_KINDS, default="messages")
+    stream.add_argument("--topic", help="topic to read when the source is kafka")
     stream.add_argument("--warehouse", required=True)
     stream.add_argument("--checkpoint", required=True, help="stream progress and dedup state")
     stream.add_argument("--namespace", default="demos")
@@ -76,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
         table_prefix=args.prefix,
         source=args.source,
         source_kind=args.source_kind,
+        topic=args.topic,
     )
     query = run_pipeline(spark, config, responses, available_now=args.available_now, processing_time=args.trigger)
     query.awaitTermination()

@@ -147,8 +147,9 @@ def enrich_loyalty_keyed(
     a key space no barcode uses, so they spread over all partitions instead of
     piling into the one partition that NULL keys hash to.  Spark chooses a
     broadcast only when the measured size of the prepared side is under the
-    broadcast threshold and a shuffle join otherwise; adaptive execution
-    splits a skewed barcode.
+    broadcast threshold and a shuffle join otherwise.  In batch jobs adaptive
+    execution splits a skewed barcode; in a stream's micro-batches it is off,
+    so there the batch's rows of one barcode meet in one task.
     """
     if LOOKUP in prepared.columns:
         answers = prepared
