@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import pandas as pd
@@ -24,6 +25,13 @@ RULES = {
     "repeated_lines": ("n_dup_lines / n_lines", (0.1, 0.2, 0.3, 0.5, 0.7)),
     "word_length": ("word_chars / n_words", (8.0, 10.0, 12.0, 16.0, 24.0)),
 }
+# Each rule's cutoffs by position, every rule's loosest first, then every rule's next.
+TIGHTENINGS = [
+    (rule, len(cutoffs) - step)
+    for step in range(1, max(len(cutoffs) for _, cutoffs in RULES.values()) + 1)
+    for rule, (_, cutoffs) in RULES.items()
+    if step <= len(cutoffs)
+]
 
 
 def measure_text(text: str | None) -> tuple[int, int, int, int, int, int]:
@@ -86,37 +94,59 @@ def _value(rule: str) -> Column:
     return F.coalesce(F.try_divide(F.col(f"m.{above}"), F.col(f"m.{below}")), F.lit(0.0))
 
 
+def _rejected(counts: Counter, positions: dict[str, int]) -> int:
+    """Documents beyond any of the cutoffs at ``positions``; ``counts`` has them by the number of cutoffs exceeded per rule."""
+    limits = [positions.get(rule, len(cutoffs)) for rule, (_, cutoffs) in RULES.items()]
+    return sum(n for grades, n in counts.items() if any(grade > limit for grade, limit in zip(grades, limits)))
+
+
 def choose_cutoffs(
     labelled: DataFrame, good: Column, max_false_rejection: float = 0.02, risk: float = 0.05, good_cost: int = 10
 ) -> list[Cutoff]:
     """Cutoffs that reject few good documents in every stratum.
 
     ``labelled`` comes from ``measure``; ``good`` tells its good documents.  All
-    of them count, as one row of sums per stratum and label.  A cutoff is
-    admitted when its good documents rejected, k of n, would be this few with a
-    probability of at most ``risk`` / (number of cutoffs tried) if the rule's
-    true rate of false rejection were above its part of
-    ``max_false_rejection``.  So with probability 1 - ``risk`` all admitted
-    cutoffs together reject at most that share of good documents.  Of the
-    admitted ones, each rule takes the one with the most bad documents
-    rejected, less ``good_cost`` for each good one; of equals, the highest.  A
-    stratum with too few labels gets no cutoff and so rejects nothing.
+    of them count, as numbers of documents per stratum, label and cutoffs
+    exceeded.  In each stratum, sets of one cutoff per rule are tested from the
+    loosest to the strictest, in the order of ``TIGHTENINGS``; a step that
+    rejects no further bad document is passed over.  A set is proven when its
+    good documents rejected, k of n, would be this few with a probability of at
+    most ``risk`` / (number of strata tested) if it truly rejected more than
+    ``max_false_rejection`` of them; the first that is not ends the tests.  So
+    with probability 1 - ``risk`` no stratum loses more than that share of its
+    good documents.  Within the last proven set, each rule takes the cutoff with
+    the most bad documents rejected, less ``good_cost`` for each good one; of
+    equals, the highest.
+
+    A stratum with too few good labels to prove anything is not tested, takes
+    no part of the risk, and gets no cutoff: with the defaults, one stratum
+    needs 149 of them, and each of four needs 217.
     """
-    tried = [(rule, cutoff) for rule, (_, cutoffs) in RULES.items() for cutoff in cutoffs]
-    counts = [F.sum((_value(rule) > cutoff).cast("long")).alias(str(i)) for i, (rule, cutoff) in enumerate(tried)]
-    rows = labelled.groupBy("stratum", good.alias("good")).agg(F.count("*").alias("n"), *counts).collect()
-    by_label = {(r["stratum"], r["good"]): r for r in rows}
-    spared = {stratum: r for (stratum, is_good), r in by_label.items() if is_good}
-    limit, level = max_false_rejection / len(RULES), risk / max(1, len(tried) * len(spared))
+    exceeded = [
+        sum(((_value(rule) > cutoff).cast("int") for cutoff in cutoffs), F.lit(0)).alias(rule) for rule, (_, cutoffs) in RULES.items()
+    ]
+    labels: dict[bool, dict[str, Counter]] = {True: defaultdict(Counter), False: defaultdict(Counter)}
+    for stratum, is_good, *grades, n in labelled.groupBy("stratum", good.alias("good"), *exceeded).count().collect():
+        labels[is_good][stratum][tuple(grades)] += n
+    # Which strata are tested hangs on their numbers of labels alone, not on what the rules do to good documents.
+    sizes = sorted(((fine.total(), stratum) for stratum, fine in labels[True].items() if stratum in labels[False]), reverse=True)
+    tested = max((i for i, (n, _) in enumerate(sizes, 1) if chance_of_at_most(0, n, max_false_rejection) <= risk / i), default=0)
     chosen = []
-    for stratum, fine in sorted(spared.items()):
-        poor = by_label.get((stratum, False))
-        best: dict[str, tuple[int, float]] = {}
-        for i, (rule, cutoff) in enumerate(tried):
-            gain = (poor[str(i)] if poor else 0) - good_cost * fine[str(i)]
-            if gain > 0 and fine[str(i)] <= limit * fine["n"] and chance_of_at_most(fine[str(i)], fine["n"], limit) <= level:
-                best[rule] = max(best.get(rule, (0, 0.0)), (gain, cutoff))
-        chosen += [Cutoff(stratum, rule, cutoff) for rule, (_, cutoff) in best.items()]
+    for n, stratum in sorted(sizes[:tested], key=lambda size: size[1]):
+        fine, poor = labels[True][stratum], labels[False][stratum]
+        proven = {rule: len(cutoffs) for rule, (_, cutoffs) in RULES.items()}
+        for rule, at in TIGHTENINGS:
+            stricter = proven | {rule: at}
+            if _rejected(poor, stricter) == _rejected(poor, proven):
+                continue
+            if chance_of_at_most(_rejected(fine, stricter), n, max_false_rejection) > risk / tested:
+                break
+            proven = stricter
+        for rule, (_, cutoffs) in RULES.items():
+            gains = [(_rejected(poor, {rule: at}) - good_cost * _rejected(fine, {rule: at}), cutoffs[at]) for at in range(proven[rule], len(cutoffs))]
+            gain, cutoff = max(gains, default=(0, 0.0))
+            if gain > 0:
+                chosen.append(Cutoff(stratum, rule, cutoff))
     return chosen
 
 
