@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -17,9 +19,26 @@ BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that a search for an open one does not leave.
+CELLS = frozenset("caption td th".split())
+SCOPES = CELLS | {"object", "template"}
+TABLE = frozenset(["table"])
+# HTML lets pages omit these end tags: such a start tag ends an open element of
+# the first set, unless one of the second set was opened since.
+_ITEMS = BLOCKS - {"address", "div", "p"}
+ENDS = {
+    "li": (frozenset(["li"]), _ITEMS),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), _ITEMS)),
+    **dict.fromkeys(("td", "th"), (CELLS, TABLE)),
+    "tr": (frozenset(["caption", "tr"]), TABLE),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (frozenset("caption tbody tfoot thead".split()), TABLE)),
+}
+ENDS_P = BLOCKS - set("body caption html legend tbody td tfoot th thead tr".split())
+
 DROPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe math menu nav noscript object script select style svg"
-    " template textarea title".split()
+    "aside button canvas datalist dialog footer iframe math menu nav noscript object script select style svg template"
+    " textarea title".split()
 )
 # Words in class, id and role names that mark parts around an article.
 AROUND = frozenset(
@@ -28,108 +47,183 @@ AROUND = frozenset(
     " notices popup promo promotion related replies search share sharing sidebar skip social sponsor sponsored"
     " subscribe toolbar widget".split()
 )
+REPLIES = frozenset("comment comments disqus replies".split())
+# Parts, by tag or word, that stand before or after a text; the others stand within texts too.
+FRAME = REPLIES | frozenset("breadcrumb breadcrumbs contentinfo footer header masthead menu nav navbar navigation sidebar".split())
 NAME_PARTS = re.compile(r"[^a-z0-9]+")
+DIGITS = re.compile("[0-9]+")
+NONE: frozenset[str] = frozenset()
+# Where the search for the element that an end tag ends stops; inline ones end no block.
+END_SCOPES = {
+    **dict.fromkeys(DROPPED, CELLS),
+    **dict.fromkeys(BLOCKS, SCOPES),
+    **dict.fromkeys("caption tbody td tfoot th thead tr".split(), TABLE),
+    "li": SCOPES | {"ol", "ul"},
+    "table": NONE,
+}
+
+
+def _has_word(name: str, words: frozenset[str]) -> bool:
+    parts = NAME_PARTS.split(name)
+    return parts[0] not in ("has", "no", "with") and (parts[0] in words or parts[-1] in words)
+
+
+def _names_around(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+    """The names, without numbers, by which an element seems to stand around the article; a form is one by its tag."""
+    if tag == "form":
+        return frozenset(["<form>"]) | _names_around("", attributes)
+    if tag in ("html", "body", "main", "article") and not any("comment" in (v or "").lower() for _, v in attributes):
+        return NONE
+    names = [name for key, value in attributes if key in ("class", "id", "role") for name in (value or "").lower().split()]
+    return frozenset(DIGITS.sub("", name) for name in names if _has_word(name, AROUND))
 
 
-def _is_around(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-    if tag in DROPPED:
-        return True
-    if tag in ("html", "body", "main", "article") and not any("comment" in (v or "").lower() for _, v in attributes):
-        return False
-    for key, value in attributes:
-        if key == "hidden":
-            return True
-        if key in ("class", "id", "role"):
-            for name in (value or "").lower().split():
-                parts = NAME_PARTS.split(name)
-                if parts[0] not in ("has", "no", "with") and (parts[0] in AROUND or parts[-1] in AROUND):
-                    return True
-    return False
+class Open(NamedTuple):
+    """An open element, with what it has from those around it."""
 
+    tag: str
+    dropped: bool = False  # its text is left out in any case
+    names: frozenset[str] = NONE  # names that may leave its text out
+    article: bool = False
+    reply: bool = False  # in an article element that is a comment
 
-class Lines(HTMLParser):
-    """One line per block: its text, the characters outside links, and whether an article holds it.
 
-    A part that is left out becomes WINDOW empty lines, so that the text before
-    and after it lies apart; inside an article it leaves no gap.
-    """
+class Line(NamedTuple):
+    pieces: list[tuple[str, int, frozenset[str]]]  # text, its characters outside links, names that may leave it out
+    article: bool
+    heading: bool = False
+    frame: frozenset[str] = NONE  # if any, this is no text but the place of a part with these names
+
+
+class Lines(HTMLParser):
+    """One line per block, each piece of text with the names that may leave it out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self.text: list[str] = []
-        self.free = self.articles = self.links = 0
-        self.left_out: tuple[str, int] | None = None  # the open part that is left out; how deep in tags of its name
+        self.lines: list[Line] = []
+        self.pieces: list[tuple[str, int, frozenset[str]]] = []
+        self.links = 0
+        self.open = [Open("")]
+        self.counts: Counter[str] = Counter()  # open elements by tag
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)  # as browsers do; the base class fails on unknown ones
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.free, self.articles > 0))
-        self.text, self.free = [], 0
+        if self.pieces:
+            self.lines.append(Line(self.pieces, self.open[-1].article, any(self.counts[tag] for tag in HEADINGS)))
+            self.pieces = []
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if self.left_out:
-            if tag in ("article", "main") and self.left_out[0] not in ("article", "main") and not _is_around(tag, attributes):
-                self.left_out = None  # a part that was never closed ends where an article begins
-            else:
-                if tag == self.left_out[0]:
-                    self.left_out = (tag, self.left_out[1] + 1)
+    def end_element(self, tags: frozenset[str], within: frozenset[str]) -> None:
+        """End the innermost open element of ``tags`` and all in it, unless one of ``within`` was opened since."""
+        if not any(self.counts[tag] for tag in tags):
+            return
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in tags:
+                if any(e.tag in BLOCKS and not outer.dropped for outer, e in zip(self.open[i - 1 :], self.open[i:])):
+                    self.end_line()
+                for element in self.open[i:]:
+                    self.counts[element.tag] -= 1
+                del self.open[i:]
                 return
-        if tag in BLOCKS:
-            self.end_line()
-        elif tag == "br":
-            self.text.append(" ")
+            if self.open[i].tag in within:
+                return
+
+    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag in ENDS_P:
+            self.end_element(frozenset(["p"]), SCOPES | {"button"})
+        if tag in ENDS:
+            self.end_element(*ENDS[tag])
+        around = self.open[-1]
+        names = _names_around(tag, attributes)
+        dropped = tag in DROPPED or tag == "header" and not around.article or any(key == "hidden" for key, _ in attributes)
+        article = tag in ("article", "main")
+        begins = article and not (names or dropped or around.reply)
+        if begins or not around.dropped:
+            if tag in BLOCKS:
+                self.end_line()
+            elif tag == "br":
+                self.pieces.append((" ", 0, around.names))
+            elif tag == "a":
+                self.links += 1
         if tag in VOID:
             return
-        if _is_around(tag, attributes) or tag == "header" and not self.articles:
-            self.left_out = (tag, 1)
-            if not self.articles:
-                self.lines += [("", 0, False)] * WINDOW
-        elif tag in ("article", "main"):
-            self.articles += 1
-        elif tag == "a":
-            self.links += 1
+        if begins:
+            self.open.append(Open(tag, article=True))  # a part that was never closed ends where an article begins
+        else:
+            frame = frozenset(name for name in names if _has_word(name, FRAME)) or frozenset([f"<{tag}>"] * (tag in FRAME))
+            if frame and not around.dropped:
+                self.lines.append(Line([("", 0, around.names)], around.article, frame=frame))
+            self.open.append(Open(tag, around.dropped or dropped, around.names | names, around.article, around.reply or article))
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.left_out:
-            if tag == self.left_out[0]:
-                self.left_out = (tag, self.left_out[1] - 1) if self.left_out[1] > 1 else None
-            return
-        if tag in BLOCKS:
-            self.end_line()
-            self.links = 0  # a link that was never closed ends with its block
-        if tag in ("article", "main"):
-            self.articles = max(0, self.articles - 1)
-        elif tag == "a":
-            self.links = max(0, self.links - 1)
+        if not self.open[-1].dropped:
+            if tag in BLOCKS:
+                self.end_line()
+                self.links = 0  # a link that was never closed ends with its block
+            elif tag == "a":
+                self.links = max(0, self.links - 1)
+        self.end_element(frozenset([tag]), END_SCOPES.get(tag, BLOCKS))
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out:
-            self.text.append(data)
-            if not self.links:
-                self.free += len(data.strip())
+        if not self.open[-1].dropped:
+            self.pieces.append((data, 0 if self.links else len(data.strip()), self.open[-1].names))
+
+
+def _misleading(lines: list[Line]) -> frozenset[str]:
+    """Names that hold most of the text outside links, and so do not stand for parts around it.
+
+    Comments may be longer than what they are about: their names mislead only
+    if there is no running text without them.
+    """
+    weights: Counter[frozenset[str]] = Counter()
+    for line in lines:
+        for _, free, names in line.pieces:
+            weights[names] += free
+
+    def holding_most(weights: Counter[frozenset[str]]) -> dict[str, int]:
+        held: Counter[str] = Counter()
+        for names, free in weights.items():
+            held.update(dict.fromkeys(names, free))
+        return {name: free for name, free in held.items() if 2 * free > weights.total()}
+
+    wrong = {n for n, free in holding_most(weights).items() if _has_word(n, REPLIES) and weights.total() - free < SURGE}
+    others = Counter({names: free for names, free in weights.items() if not any(_has_word(n, REPLIES) for n in names - wrong)})
+    return frozenset(wrong | holding_most(others).keys())
 
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, in page order, one per line; empty for NULL or a page without any.
 
-    A line's weight is its text outside links; if the page marks an article,
-    lines outside it weigh nothing.  The sums over WINDOW lines rise from zero
-    where a body of text begins (surge) and return to zero where it ends
-    (dive).  All text between the two is kept, short lines too, if a sum
-    between them reaches SURGE or, on pages with less text, the page's highest.
+    Menus, adverts, forms and other parts around the text are left out, by tag
+    or by name; a form or a name that holds most of the text is not.  A line's
+    weight is its text outside links; if the page marks an article, lines
+    outside it do not count.  The sums over WINDOW lines rise from zero where a
+    body of text begins (surge) and return to zero where it ends (dive).  All
+    text between the two is kept, short lines too, if a sum between them
+    reaches SURGE or, on pages with less text, the page's highest.
     """
     page = Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
     lines = page.lines
-    if any(inside for _, _, inside in lines):
-        lines = [line if line[2] else ("", 0, False) for line in lines]
-    sums = [sum(weight for _, weight, _ in lines[max(0, i) : i + WINDOW]) for i in range(1 - WINDOW, len(lines))]
+    inside = [line for line in lines if line.article]
+    weight, all_weight = (sum(free for line in part for _, free, _ in line.pieces) for part in (inside, lines))
+    marked = 2 * weight > all_weight or any(text.strip() and not names for line in inside for text, _, names in line.pieces)
+    if marked:
+        lines = inside
+    wrong = _misleading(lines)
+    blocks: list[tuple[str, int, bool]] = []
+    for line in lines:
+        pieces = [(text, free) for text, free, names in line.pieces if names <= wrong]
+        text = " ".join("".join(text for text, _ in pieces).split())
+        if text:
+            blocks.append((text, sum(free for _, free in pieces), line.heading))
+        elif pieces and not line.frame <= wrong:
+            blocks += [("", 0, False)] * WINDOW
+    sums = [sum(free for _, free, _ in blocks[max(0, i) : i + WINDOW]) for i in range(1 - WINDOW, len(blocks))]
     enough = min(SURGE, max(sums, default=0))
     kept: list[str] = []
     start = 0
@@ -139,7 +233,7 @@ def main_text(html: str | None) -> str:
             end += 1
         if end > start and max(sums[start:end]) >= enough:
             # Window i covers lines from i + 1 - WINDOW to i.
-            kept += [text for text, _, _ in lines[start : end + 1 - WINDOW] if text]
+            kept += [text for text, _, _ in blocks[start : end + 1 - WINDOW] if text]
         start = end + 1
     return "\n".join(kept)
 
