@@ -197,12 +197,14 @@ def main_text(html: str | None) -> str:
     """The blocks of a page's main text, in page order, one per line; empty for NULL or a page without any.
 
     Menus, adverts, forms and other parts around the text are left out, by tag
-    or by name; a form or a name that holds most of the text is not.  A line's
-    weight is its text outside links; if the page marks an article, lines
-    outside it do not count.  The sums over WINDOW lines rise from zero where a
-    body of text begins (surge) and return to zero where it ends (dive).  All
-    text between the two is kept, short lines too, if a sum between them
-    reaches SURGE or, on pages with less text, the page's highest.
+    or by name; a form or a name that holds most of the text is not.  If the
+    page marks an article, every other block in it is kept, and none outside.
+
+    Elsewhere a line's weight is its text outside links.  The sums over WINDOW
+    lines rise from zero where a body of text begins (surge) and return to zero
+    where it ends (dive); menus, comments and the like end it too.  Everything
+    is kept from the first body to the last whose sums reach SURGE or, on pages
+    with less text, the page's highest, and so are headings right before it.
     """
     page = Lines()
     page.feed(html or "")
@@ -223,19 +225,26 @@ def main_text(html: str | None) -> str:
             blocks.append((text, sum(free for _, free in pieces), line.heading))
         elif pieces and not line.frame <= wrong:
             blocks += [("", 0, False)] * WINDOW
-    sums = [sum(free for _, free, _ in blocks[max(0, i) : i + WINDOW]) for i in range(1 - WINDOW, len(blocks))]
+    first, last = (0, len(blocks)) if marked else _bounds([free for _, free, _ in blocks])
+    while 0 < first < last and blocks[first - 1][2]:
+        first -= 1
+    return "\n".join(text for text, _, _ in blocks[first:last] if text)
+
+
+def _bounds(weights: list[int]) -> tuple[int, int]:
+    """Where the first body of text begins and the last one ends."""
+    sums = [sum(weights[max(0, i) : i + WINDOW]) for i in range(1 - WINDOW, len(weights))]
     enough = min(SURGE, max(sums, default=0))
-    kept: list[str] = []
+    bodies = []
     start = 0
     while enough and start < len(sums):
         end = start
         while end < len(sums) and sums[end]:
             end += 1
         if end > start and max(sums[start:end]) >= enough:
-            # Window i covers lines from i + 1 - WINDOW to i.
-            kept += [text for text, _, _ in blocks[start : end + 1 - WINDOW] if text]
+            bodies.append((start, end + 1 - WINDOW))  # window i covers lines from i + 1 - WINDOW to i
         start = end + 1
-    return "\n".join(kept)
+    return (bodies[0][0], bodies[-1][1]) if bodies else (0, 0)
 
 
 @F.pandas_udf(StringType())
