@@ -27,6 +27,7 @@ URL_RULES = [
 ]
 # The source tree of the mixture: kind of text by length in bytes, language, source.
 LENGTH_KINDS = (("note", 1_000), ("article", 20_000))
+MIXTURE_EPOCHS = 8  # scarce texts are repeated up to this often to reach their weights
 MIXTURE_WEIGHTS = {"kind": {"note": 1, "article": 4, "long": 3}, "lang": {"en": 5, "de": 2, "fr": 2, "es": 2}}
 
 
@@ -60,19 +61,20 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
 
 
-def mix_documents(documents: DataFrame) -> DataFrame:
-    """Draw documents to the target weights of text kind, language and source."""
+def mix_documents(documents: DataFrame, max_epochs: int = 1) -> DataFrame:
+    """Draw documents to the target weights of text kind, language and source, each at most ``max_epochs`` times."""
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     kind = F.lit("long")
     for name, limit in reversed(LENGTH_KINDS):
         kind = F.when(size < limit, name).otherwise(kind)
     # About four bytes make a token.
-    return draw_mixture(documents, {"kind": kind, "lang": F.col("lang"), "source": F.col("source")}, MIXTURE_WEIGHTS, F.ceil(size / 4))
+    levels = {"kind": kind, "lang": F.col("lang"), "source": F.col("source")}
+    return draw_mixture(documents, levels, MIXTURE_WEIGHTS, F.ceil(size / 4), max_epochs=max_epochs)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters the training mixture."""
-    return mix_documents(_table(spark, folder, "documents"))
+    return mix_documents(_table(spark, folder, "documents"), MIXTURE_EPOCHS)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
