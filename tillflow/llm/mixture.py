@@ -66,8 +66,11 @@ def draw_mixture(
     ``budget_share`` times the corpus's tokens, each leaf's part found by
     ``leaf_budgets``; no document is drawn more than ``max_epochs`` times.
 
-    A leaf gives whole epochs first, then the start of one more epoch, as many
-    documents in seeded order as fit its budget.  NULL ``tokens`` count as 0.
+    A leaf gives whole epochs first, then the start of one more epoch, in seeded
+    order, that ends nearest to its budget: the document that crosses the budget
+    is drawn if that misses it by less than stopping before.  Documents that
+    would miss it by more than drawing nothing does are passed over.  NULL
+    ``tokens`` count as 0.
     Ids must be unique; rows that repeat an id are ordered by their tokens.
 
     Returns id, the level columns, n_tokens, leaf_budget and copies (0 for a
@@ -98,16 +101,19 @@ def draw_mixture(
         placed.join(budgets, names)
         .withColumn("order", order)
         .withColumn("cell", F.shiftrightunsigned("order", 64 - CELL_BITS))
+        .withColumn("drawable", F.col("n_tokens") < 2 * F.col("rest"))
+        .withColumn("drawable_tokens", F.when(F.col("drawable"), F.col("n_tokens")).otherwise(0))
     )
     in_leaf = Window.partitionBy(*names).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (
         ordered.groupBy(*names, "cell")
-        .agg(F.sum("n_tokens").alias("cell_tokens"))
+        .agg(F.sum("drawable_tokens").alias("cell_tokens"))
         .select(*names, "cell", F.coalesce(F.sum("cell_tokens").over(in_leaf), F.lit(0)).alias("before"))
     )
     in_cell = Window.partitionBy(*names, "cell").orderBy("order", "_id", "n_tokens").rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.col("before") + F.sum("n_tokens").over(in_cell)
-    fits = (F.col("rest") > 0) & (reached <= F.col("rest"))
+    reached = F.col("before") + F.sum("drawable_tokens").over(in_cell)
+    nearer = reached - F.col("rest") < F.col("rest") - (reached - F.col("n_tokens"))
+    fits = F.col("drawable") & ((reached <= F.col("rest")) | nearer)
     return ordered.join(cells, [*names, "cell"]).select(
         F.col("_id").alias(id), *names, "n_tokens", "leaf_budget", (F.col("epochs") + fits.cast("long")).alias("copies")
     )
