@@ -24,19 +24,33 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_good(docs, learn_cutoffs(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in ``ids``, and all rows without an id, as no verdict can be told to be theirs."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id."""
-    return docs.join(find_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Of documents with the same text, keep the one with the largest id.
+
+    Of rows that repeat both id and text one stays.  Rows without an id all stay.
+    """
+    folder = run_folder(spark, "kept-ids")
+    kept = find_copies(docs).where("kept").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
+    kept.write.parquet(folder)
+    kept = spark.read.parquet(folder)
+    # Only the few rows with a repeated id are compared by their texts.
+    repeated = docs.join(kept.where("repeated").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return _with_ids(docs, kept.where("not repeated")).unionByName(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents grouped by near-equal texts, keep the one with the smallest id."""
-    return docs.join(find_near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Of documents grouped by near-equal texts, keep the one with the smallest id; rows without an id all stay."""
+    return _with_ids(docs, find_near_copies(docs).where("kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mixture draws; it draws none twice."""
-    return docs.join(mix_documents(docs).where("copies > 0").select("doc_id"), "doc_id", "left_semi")
+    """Keep the documents that the mixture draws; it draws none twice.  Rows without an id all stay."""
+    return _with_ids(docs, mix_documents(docs).where("copies > 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
