@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.byte_pairs import codec
 from tillflow.llm.exact_dedup import find_copies
+from tillflow.llm.lexical_search import build_index, search
 from tillflow.llm.main_text import extract_main_text
+from tillflow.llm.manifest import build_manifest, fold, leaf_digest, proof_text
 from tillflow.llm.mixture import draw_mixture
 from tillflow.llm.near_dedup import find_near_copies
 from tillflow.llm.quality import judge_quality
 from tillflow.llm.repeats import remove_repeats
 from tillflow.llm.secret_scan import FORMS, find_secrets
 from tillflow.llm.shards import shuffle_into_shards
-from tillflow.llm.url_rules import judge_urls
+from tillflow.llm.url_rules import LOWER, UPPER, judge_urls
+from tillflow.llm.web_archive import index_archives, write_archives
+from tillflow.session import run_folder
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -126,3 +130,40 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_nearly(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-equal documents each document belongs to."""
     return find_near_copies(_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives hold of each page after a write and a read: its payload's size and digest, or whose it repeats."""
+    pages, archives = _table(spark, folder, "pages"), run_folder(spark, "web-archives")
+    write_archives(pages, archives)
+    kind = pages.schema["page_id"].dataType
+    return index_archives(spark, archives).select(
+        F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"), "url_key"
+    )
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return search(build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"), 50)
+
+
+RECORD = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in the dataset's manifest, and whether it still holds after a fifth of the texts was changed.
+
+    The changed texts have their letters A-Z in lower case, as a careless
+    rewrite of the corpus would leave them.
+    """
+    rewritten = leaf_digest(RECORD, {"text": F.translate("text", UPPER, LOWER)})
+    found = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, rewritten)
+    proven = build_manifest(_table(spark, folder, "documents"), leaf_digest(RECORD), found=found)
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(proof_text(), 256).alias("proof_sha256"),
+        fold(F.coalesce("found", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
