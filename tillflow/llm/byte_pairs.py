@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -26,8 +27,9 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 WORD_START = re.compile(r" (?=\S)")
 WIDTHS = (4, 8, 16, 32, 64, 128, 256, 512)  # longer pieces are merged one by one
 CELLS = 1 << 17  # of one matrix
-KNOWN_WORDS = 200_000  # encoded words a worker remembers
-TEXTS = 250  # encoded together
+KNOWN_WORDS = 150_000  # encoded words a worker remembers
+KNOWN_LENGTH = 40  # characters of the longest of them
+GROUP = 1 << 19  # characters of the texts encoded together, unless one text is longer
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -91,17 +93,34 @@ class Vocabulary:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
 
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Any number of texts encoded, a GROUP at a time."""
+        packed: list[bytes] = []
+        group: list[str | None] = []
+        size = 0
+        for text in texts:
+            if group and size + len(text or "") > GROUP:
+                packed += self.encode(group)
+                group, size = [], 0
+            group.append(text)
+            size += len(text or "")
+        return packed + self.encode(group)
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         cut = [WORD_START.split(text) if text else [""] for text in texts]
         known = self.known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
         firsts = [words[0] for words in cut]
         new = list({word for words in cut for word in words[1:] if word not in known})
         encoded = self.encode_words(firsts + [" " + word for word in new])
         known.update(zip(new, encoded[len(firsts) :]))
-        return [first + b"".join([known[word] for word in words[1:]]) for first, words in zip(encoded, cut)]
+        packed = [first + b"".join([known[word] for word in words[1:]]) for first, words in zip(encoded, cut)]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        for word in new:
+            if len(word) > KNOWN_LENGTH:
+                known.pop(word, None)
+        return packed
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         split = [SPLIT.findall(word) for word in words]
@@ -196,24 +215,40 @@ def vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())})
 
 
+def _rank_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
+    """The rank file's content; only the driver reads the file."""
+    with open(path, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
 def codec(spark: SparkSession, path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Functions of a column that encode texts and decode ids with the rank file at ``path``.
 
     ``encode`` gives a text's ids as one binary value of little-endian unsigned
     32-bit integers, empty for a NULL or empty text; ``decode`` gives the bytes
-    of such a value, empty for NULL.  Only the driver reads the file.
+    of such a value, empty for NULL.
     """
-    with open(path, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    ranks = _rank_file(spark, path)
 
     @F.pandas_udf(BinaryType())
     def encode(texts: pd.Series) -> pd.Series:
-        known = vocabulary(ranks.value)
-        ids = [known.encode(texts.iloc[start : start + TEXTS]) for start in range(0, len(texts), TEXTS)]
-        return pd.Series([packed for part in ids for packed in part], dtype=object)
+        return pd.Series(vocabulary(ranks.value).encode_all(texts), dtype=object)
 
     @F.pandas_udf(BinaryType())
     def decode(packed: pd.Series) -> pd.Series:
         return pd.Series([vocabulary(ranks.value).decode(ids or b"") for ids in packed], dtype=object)
 
     return encode, decode
+
+
+def round_trip(spark: SparkSession, path: str) -> Callable[[Column], Column]:
+    """A function that gives a text's ``ids`` and what they are ``decoded`` to, encoding it once (see ``codec``)."""
+    ranks = _rank_file(spark, path)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def trip(texts: pd.Series) -> pd.DataFrame:
+        known = vocabulary(ranks.value)
+        ids = known.encode_all(texts)
+        return pd.DataFrame({"ids": ids, "decoded": [known.decode(packed) for packed in ids]}, dtype=object)
+
+    return trip

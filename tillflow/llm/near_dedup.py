@@ -103,7 +103,7 @@ def shared_minima(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((a == b).sum(axis=1))
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=8)
 def _remembered(text: str) -> np.ndarray:
     return shingles(text)
 

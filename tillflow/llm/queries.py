@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.byte_pairs import codec
+from tillflow.llm.byte_pairs import round_trip
 from tillflow.llm.exact_dedup import find_copies
 from tillflow.llm.lexical_search import build_index, search
 from tillflow.llm.main_text import extract_main_text
@@ -83,15 +83,15 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of what they decode to."""
-    encode, decode = codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    there_and_back = round_trip(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return (
         _table(spark, folder, "documents")
-        .select("doc_id", encode("text").alias("ids"))
+        .select("doc_id", there_and_back("text").alias("trip"))
         .select(
             "doc_id",
-            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-            F.sha2("ids", 256).alias("ids_sha256"),
-            F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+            (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("trip.ids", 256).alias("ids_sha256"),
+            F.sha2("trip.decoded", 256).alias("decoded_sha256"),
         )
     )
 
