@@ -52,6 +52,15 @@ class Targets:
             f"{folder}/deadletter_table",
         )
 
+    @classmethod
+    def in_database(cls, database: str, prefix: str = "pos") -> Targets:
+        """Catalog tables of ``database``; deployments with other prefixes share its dead-letter table."""
+        return cls(
+            f"{database}.{prefix}_loyalty_event_history",
+            f"{database}.{prefix}_loyalty_tier_history",
+            f"{database}.deadletter_table",
+        )
+
 
 @dataclass
 class Outputs:

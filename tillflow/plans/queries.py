@@ -429,6 +429,24 @@ def broker_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, config.targets.event_history, EVENT_HISTORY)
 
 
+def shared_warehouse_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both deployments' continuous jobs into catalog tables of one database; the dead letters they share read back."""
+    run = run_folder(spark, "shared_warehouse")
+    database = f"tillflow_{run.rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{run}/warehouse'")
+    sources = {"pos": ("pos_messages", "messages"), "broker": ("stream_records", "broker")}
+    configs = [
+        PipelineConfig(
+            warehouse=None, checkpoint=f"{run}/checkpoint-{prefix}", namespace=database, table_prefix=prefix,
+            source=data_dir, source_kind=kind, file_pattern=f"{table}.parquet",
+        )
+        for prefix, (table, kind) in sources.items()
+    ]
+    for query in [run_pipeline(spark, config, available_now=True) for config in configs]:  # both run at once
+        _run_stream(query)
+    return read_table(spark, configs[0].targets.dead_letters, DEAD_LETTERS)
+
+
 def drop_folder_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job fed by a stream of drop-folder file rows; event history read back."""
     run = run_folder(spark, "drop_folder_stream_job")

@@ -95,22 +95,45 @@ def _partition_value(value: str) -> str:
     return re.sub(r"[^\w .-]", lambda m: f"%{ord(m[0]):02X}", value, flags=re.ASCII)
 
 
+def _create_batch_table(spark: SparkSession, target: str, schema: StructType) -> str:
+    """Create a catalog table for micro-batches when it is missing; returns the folder it lies in."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    stream, batch = BATCH_COLUMNS
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {target} ({columns}, {stream} string, {batch} bigint) USING parquet PARTITIONED BY ({stream}, {batch})"
+    )
+    _check_existing(spark, target, schema, extra=BATCH_COLUMNS)
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Location'").first()["data_type"]
+
+
 def replace_batch(
     df: DataFrame, target: str, schema: StructType, stream_id: str, batch_id: int, files: int | None = None
 ) -> None:
-    """Write one micro-batch's rows as partition (stream_id, batch_id) of a path table.
+    """Write one micro-batch's rows as partition (stream_id, batch_id) of a table.
 
     The partition's folder is overwritten as a whole: a retried batch, or a run
     repeated over a repaired source, replaces all rows it wrote before, also
     when it now has none.  An empty batch leaves a file without rows, so the
     table can always be read.  Other partitions are never touched.  ``files``
-    limits the number of files, and with it the tasks that write them.
+    is the number of files; the work before the write keeps its own number of
+    tasks.
+
+    A catalog table is created when missing, and a new partition is added to it
+    once its files are complete.  As each batch is written in a folder of its
+    own, several streams can write to one table at the same time.
     """
+    rows, spark = _conform(df, schema), df.sparkSession
+    root = target.rstrip("/") if _is_path(target) else _create_batch_table(spark, target, schema)
+    folder = f"{root}/stream_id={_partition_value(stream_id)}/batch_id={int(batch_id)}"
+    (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(folder)
     if not _is_path(target):
-        raise ValueError("streaming targets are storage paths")
-    rows = _conform(df, schema)
-    folder = f"{target.rstrip('/')}/stream_id={_partition_value(stream_id)}/batch_id={int(batch_id)}"
-    (rows.coalesce(files) if files else rows).write.mode("overwrite").parquet(folder)
+        values = f"stream_id = {_literal(stream_id)}, batch_id = {int(batch_id)}"
+        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS PARTITION ({values}) LOCATION {_literal(folder)}")
+        spark.catalog.refreshTable(target)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
