@@ -259,6 +259,47 @@ def dead_letter_row(m):
     )
 
 
+# ---------------------------------------------------------------- rejected sales
+
+
+def first_object(value):
+    if isinstance(value, list):
+        return next((x for x in value if isinstance(x, dict)), None)
+    return value if isinstance(value, dict) else None
+
+
+def lenient(value, *keys):
+    for key in keys:
+        value = first_object(value)
+        if value is None or key not in value:
+            return ABSENT
+        value = value[key]
+    return value
+
+
+def elements(value):
+    return value if isinstance(value, list) else [value] if isinstance(value, dict) else []
+
+
+def recovered_sale(m):
+    """The event row of a rejected message that holds a sale, else None."""
+    transaction = get(parse(decode(m["payload"])), "Transaction")
+    if not isinstance(transaction, dict):
+        return None
+    receipts = elements(lenient(transaction, *RECEIPT[1:]))
+    requests = [first_object(lenient(r, "receipt", "request")) for r in receipts[1:2] + receipts[:1]]
+    request = next((r for r in requests if r is not None), None)
+    if request is None:
+        return None
+    items = [x for x in elements(lenient(transaction, "RetailTransaction", "LineItem")) if isinstance(x, dict)]
+    return dict(
+        {name: text(lenient(transaction, *path)) for name, path in HEADER.items()}
+        | {name: text(lenient(request, *path)) for name, path in PAYMENT.items()},
+        processedTime=NOW,
+        line_items=lines({"doc": {"Transaction": {"RetailTransaction": {"LineItem": items}}}}),
+    )
+
+
 MONEY = re.compile(r"-?[0-9]+(\.[0-9]{0,2})?")
 
 
@@ -270,3 +311,13 @@ def money(value):
 
 def sha(payload):
     return hashlib.sha256(payload).hexdigest() if payload is not None else None
+
+
+def iso_date(value):
+    """A text's date if it is a real one written as yyyy-MM-dd."""
+    if value is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
+        return None
+    try:
+        return dt.date.fromisoformat(value)
+    except ValueError:
+        return None

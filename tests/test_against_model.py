@@ -610,3 +610,70 @@ def test_department_affinity(spark, tables):
         for (a, b), n in pairs.items()
     ]
     check(q.department_affinity(spark, tables["dir"]), want)
+
+
+# ---------------------------------------------------------------- live answers, upkeep and members
+
+
+def test_loyalty_answer_stream_job(spark, tables):
+    answers = defaultdict(list)
+    for r in tables["responses"]:
+        answers[r["barcode"]].append((model.naive_utc(r["response_time"]), r["response"]))
+    want = []
+    for m in tables["valid"]:
+        sold, day, hour = m["publish_time"], dt.timedelta(days=1), dt.timedelta(hours=1)
+        fit = [a for a in answers.get(model.payment(m)["barcode"], []) if sold - 4 * day <= a[0] <= sold + hour]
+        first = min((time for time, _ in fit), default=None)
+        text = max((t for time, t in fit if time == first), key=lambda t: (t is not None, (t or "").encode()), default=None)
+        values, count = model.loyalty_fields(text)
+        time = first.replace(microsecond=first.microsecond // 1000 * 1000) if count == 7 else None
+        want.append(dict(values, loyalty_event_time=time))
+    check(q.loyalty_answer_stream_job(spark, tables["dir"]), want)
+
+
+def test_shared_warehouse_stream_job(spark, tables):
+    records = {}
+    for r in tables["records"]:
+        attributes = {h["key"]: model.decode(h["value"]) for h in r["headers"] or []}
+        id = f"{r['topic']}:{r['partition']}:{r['offset']}"
+        records[id] = dict(message_id=id, publish_time=model.naive_utc(r["timestamp"]), attributes=attributes, payload=r["value"])
+    broker = [model.route(m) for m in model.dedup(list(records.values()))]
+    want = [model.dead_letter_row(m) for m in tables["routed"] + broker if m["reason"] is not None]
+    check(q.shared_warehouse_stream_job(spark, tables["dir"]), want)
+
+
+def test_rejected_sales_recovery(spark, tables):
+    found = [model.recovered_sale(m) for m in tables["routed"] if m["reason"] is not None]
+    check(q.rejected_sales_recovery(spark, tables["dir"]), [sale for sale in found if sale is not None])
+
+
+def test_event_history_maintenance_job(spark, tables):
+    rows = [model.event_row(m) for m in tables["valid"]]
+    once = {_norm(row) if row["barcode"] else i: row for i, row in enumerate(rows)}
+    check(q.event_history_maintenance_job(spark, tables["dir"]), list(once.values()))
+
+
+def test_member_value_scores(spark, tables):
+    chosen = model.latest(tables["responses"])
+    members = defaultdict(list)
+    for m in tables["valid"]:
+        party = model.enrich(m, chosen, keyed=True)["party_id"]
+        if party:
+            members[party].append((model.header(m)["businessdaydate"], model.money(model.payment(m)["tender_total"])))
+    values = {
+        party: (
+            max((d for day, _ in bought if (d := model.iso_date(day))), default=None),
+            len(bought),
+            sum((amount for _, amount in bought if amount is not None), Decimal("0.00")),
+        )
+        for party, bought in members.items()
+    }
+    names = ["last_business_day", "transactions", "spend"]
+    want = []
+    for party, value in values.items():
+        row = dict(zip(names, value), party_id=party)
+        for i, score in enumerate(["recency_score", "frequency_score", "spend_score"]):
+            lower = sum((v[i] is not None, v[i]) < (value[i] is not None, value[i]) for v in values.values())
+            row[score] = 1 + 5 * lower // len(values)
+        want.append(row)
+    check(q.member_value_scores(spark, tables["dir"]), want)

@@ -11,6 +11,8 @@ JSON text, and a JSON null or an absent path gives NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,16 @@ def is_object(doc: Column | str, *keys: Key) -> Column:
     return at(doc, *keys, as_type="struct<>").isNotNull()
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def first_object(value: Column) -> Column:
+    """A JSON object as it is, an array's first object for an array, else NULL."""
+    return let(value, lambda v: F.when(is_object(v), v).otherwise(F.get(F.filter(at(v, as_type="array<variant>"), lambda x: is_object(x)), F.lit(0))))
+
+
 def variant_text(value: Column) -> Column:
     """Text of a variant value by the value rule; NULL for SQL NULL or JSON null."""
     return F.try_variant_get(value, "$", "string")

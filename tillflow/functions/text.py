@@ -27,6 +27,12 @@ def money(text: Column | str) -> Column:
     return F.when(col.rlike(MONEY_PATTERN), col.try_cast("decimal(28,2)"))
 
 
+def iso_date(text: Column | str) -> Column:
+    """A text as a date when it is a real date written exactly as yyyy-MM-dd, else NULL."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(col, "yyyy-MM-dd"))
+
+
 def millis(ts: Column) -> Column:
     """A timestamp truncated to whole milliseconds, independent of the session time zone."""
     return F.timestamp_millis(F.unix_millis(ts))

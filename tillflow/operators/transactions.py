@@ -41,7 +41,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.json import at, is_object, present, text_at, variant_text, with_parsed
+from tillflow.functions.json import at, is_object, let, present, text_at, variant_text, with_parsed
 from tillflow.functions.text import utf8_text
 
 RECEIPT_INDEX = 1
@@ -113,7 +113,9 @@ def line_item_objects(doc: str = "doc") -> Column:
     return at(doc, *LINE_ITEMS, as_type="array<struct<>>")
 
 
-def kept_line_items(doc: str = "doc", line_keys: Sequence[str] = (), sale_keys: Sequence[str] = ()) -> Column:
+def kept_line_items(
+    doc: str = "doc", line_keys: Sequence[str] = (), sale_keys: Sequence[str] = (), items: Column | None = None
+) -> Column:
     """The LineItem elements that are sale lines, in document order, as structs of variants.
 
     A line is kept when SequenceNumber is present and Sale is an object
@@ -125,11 +127,19 @@ def kept_line_items(doc: str = "doc", line_keys: Sequence[str] = (), sale_keys:
     ``sale_keys`` are copied out of the document.  The cast is lenient per
     element and per field: a non-object element, or a Sale that is not an
     object, becomes NULL on its own.
+
+    With ``items``, the lines are read from this value instead of the
+    document; there a single object is the only line.
     """
     sale = ", ".join(f"`{key}`: variant" for key in (*SALE_FIELDS.values(), *sale_keys))
     line = "".join(f"`{key}`: variant, " for key in ("SequenceNumber", *line_keys))
+    element = f"struct<{line}Sale: struct<{sale}>>"
+    if items is None:
+        lines = at(doc, *LINE_ITEMS, as_type=f"array<{element}>")
+    else:
+        lines = let(items, lambda v: F.coalesce(at(v, as_type=f"array<{element}>"), F.array(at(v, as_type=element))))
     return F.filter(
-        at(doc, *LINE_ITEMS, as_type=f"array<struct<{line}Sale: struct<{sale}>>>"),
+        lines,
         lambda c: _all(
             [c["SequenceNumber"].isNotNull(), c["Sale"].isNotNull()]
             + [c["Sale"][key].isNotNull() for key in SALE_FIELDS.values()]
@@ -137,10 +147,10 @@ def kept_line_items(doc: str = "doc", line_keys: Sequence[str] = (), sale_keys:
     )
 
 
-def sale_lines(doc: str = "doc") -> Column:
+def sale_lines(doc: str = "doc", items: Column | None = None) -> Column:
     """The kept sale lines (see ``kept_line_items``) as an array of six-string structs."""
     return F.transform(
-        kept_line_items(doc),
+        kept_line_items(doc, items=items),
         lambda c: F.struct(
             variant_text(c["SequenceNumber"]).alias("sequence_number"),
             *[variant_text(c["Sale"][key]).alias(name) for name, key in SALE_FIELDS.items()],

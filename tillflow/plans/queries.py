@@ -17,6 +17,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators.dedup import KEY, dedup_by_id, dedup_by_id_stream, dedup_key, dedup_within_event_time, first_per_key
 from tillflow.operators.history import dead_letters as letter_rows
@@ -29,8 +30,9 @@ from tillflow.operators.loyalty import (
     prepare_responses,
 )
 from tillflow.operators import transactions as tx
-from tillflow.plans import reports, sales
+from tillflow.plans import members, reports, sales
 from tillflow.plans.batch import Targets, route_and_dedup, run_batch_job, tier_rows
+from tillflow.plans.upkeep import maintain_event_history, recover_rejected_sales
 from tillflow.schemas import (
     DEAD_LETTERS,
     DOCUMENT_FILES,
@@ -43,13 +45,14 @@ from tillflow.session import run_folder
 from tillflow.sinks.tables import append_dead_letters as append_letters
 from tillflow.sinks.tables import append_event_history as append_events
 from tillflow.sinks.tables import append_tier_history as append_tiers
-from tillflow.sinks.tables import read_table
+from tillflow.sinks.tables import open_table, read_table
 from tillflow.sources.broker import broker_records_envelope as broker_envelope
 from tillflow.sources.broker import read_broker_records, records_to_envelope
 from tillflow.sources.files import document_files as files_to_messages
 from tillflow.sources.messages import message_stream as open_message_stream
 from tillflow.sources.messages import read_message_table, to_envelope
-from tillflow.streaming.job import PipelineConfig, run_pipeline, start_pipeline
+from tillflow.streaming.answers import AnswerWindow, answer_stream, send_tick, start_answered_tiers
+from tillflow.streaming.job import PipelineConfig, open_source, run_pipeline, start_pipeline
 
 # These queries stamp their rows with one fixed time, so that results can be compared.
 NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -274,6 +277,11 @@ def member_tier_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.member_tier_timeline(responses(spark, data_dir))
 
 
+def member_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases = _transactions(spark, data_dir, "businessdaydate", "tender_total")
+    return members.member_value_scores(enrich_loyalty_keyed(purchases, prepare_responses(responses(spark, data_dir)), NOW))
+
+
 def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tier_movements(tier_history_keyed(spark, data_dir))
 
@@ -393,6 +401,33 @@ def broker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, targets.event_history, EVENT_HISTORY)
 
 
+# ---------------------------------------------------------------- upkeep
+
+
+def _new_database(spark: SparkSession, name: str) -> str:
+    """A new catalog database whose tables lie in a run folder."""
+    folder = run_folder(spark, name)
+    database = f"tillflow_{folder.rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    return database
+
+
+def event_history_maintenance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event history appended in many small files, then rid of doubled sales and merged; the table read back."""
+    table = f"{_new_database(spark, 'event_history_maintenance_job')}.event_history"
+    append_events(event_history(spark, data_dir).repartition(32), table)
+    maintain_event_history(spark, table)
+    return read_table(spark, table, EVENT_HISTORY)
+
+
+def rejected_sales_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job, then the sales that its dead letters hold booked into the history tables; these rows read back."""
+    targets = Targets.in_database(_new_database(spark, "rejected_sales_recovery"))
+    run_batch_job(messages(spark, data_dir), targets, NOW, run_id="backfill")
+    booked = recover_rejected_sales(spark, targets, NOW)
+    return open_table(spark, targets.event_history).where(F.col("stream_id") == booked).select(*EVENT_HISTORY.names)
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 
@@ -429,11 +464,35 @@ def broker_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, config.targets.event_history, EVENT_HISTORY)
 
 
+def loyalty_answer_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuous job with loyalty answers as a second live stream; tier history read back.
+
+    Once both tables are read, a tick ends the waits of the last transactions.
+    """
+    config = _config(spark, "loyalty_answer_stream_job", data_dir, "pos_messages", "messages", "pos")
+    ticks = f"{config.warehouse}-ticks"
+    window = AnswerWindow()
+    start = dt.datetime.now(dt.timezone.utc)
+
+    def run() -> None:
+        stream, answers = open_source(spark, config), answer_stream(spark, data_dir, "loyalty_responses.parquet")
+        for query in (
+            start_pipeline(stream, config, available_now=True, tiers=False),
+            start_answered_tiers(stream, answers, ticks, config, window, available_now=True),
+        ):
+            _run_stream(query)
+
+    send_tick(spark, ticks, start)
+    run()
+    send_tick(spark, ticks, dt.datetime.now(dt.timezone.utc) + window.wait + dt.timedelta(hours=1))
+    run()
+    return read_table(spark, config.targets.tier_history, TIER_HISTORY)
+
+
 def shared_warehouse_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both deployments' continuous jobs into catalog tables of one database; the dead letters they share read back."""
     run = run_folder(spark, "shared_warehouse")
-    database = f"tillflow_{run.rsplit('-', 1)[1]}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{run}/warehouse'")
+    database = _new_database(spark, "shared_warehouse_tables")
     sources = {"pos": ("pos_messages", "messages"), "broker": ("stream_records", "broker")}
     configs = [
         PipelineConfig(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json import at, is_object, with_parsed
 from tillflow.functions.keys import answer_key, lookup_key
-from tillflow.functions.text import money, utc_date
+from tillflow.functions.text import iso_date, money, utc_date
 from tillflow.operators.dedup import usable_id
 from tillflow.operators.loyalty import LOYALTY_FIELDS, latest_loyalty_response, loyalty_values, parse_response
 from tillflow.operators.transactions import (
@@ -213,11 +213,7 @@ def late_arrivals(routed: DataFrame, min_days: int = 1) -> DataFrame:
     dated = routed.where(F.col("reject_reason").isNull()).select(
         "message_id", "publish_time", header_field("businessdaydate").alias("businessdaydate")
     )
-    business_day = F.when(
-        F.col("businessdaydate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-        F.try_to_date(F.col("businessdaydate"), "yyyy-MM-dd"),
-    )
-    with_day = dated.select("message_id", "publish_time", business_day.alias("business_day")).where(
+    with_day = dated.select("message_id", "publish_time", iso_date("businessdaydate").alias("business_day")).where(
         F.col("business_day").isNotNull()
     )
     late = with_day.select(

@@ -16,6 +16,7 @@ nor doubles rows.  Readers drop the two partition columns with ``read_table``.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,12 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _read(spark: SparkSession, target: str, table_format: str) -> DataFrame:
-    return spark.table(target) if not _is_path(target) else spark.read.format(table_format).load(target)
+def open_table(spark: SparkSession, target: str, table_format: str = "parquet") -> DataFrame:
+    """A table as it is stored, with all files it has now and any batch partition columns."""
+    if _is_path(target):
+        return spark.read.format(table_format).load(target)
+    spark.catalog.refreshTable(target)  # other sessions may have added files
+    return spark.table(target)
 
 
 def _plain(kind: DataType) -> str:
@@ -58,7 +63,7 @@ def _plain(kind: DataType) -> str:
 def _check_existing(
     spark: SparkSession, target: str, schema: StructType, table_format: str = "parquet", extra: tuple = ()
 ) -> None:
-    current = _read(spark, target, table_format).schema
+    current = open_table(spark, target, table_format).schema
     found = [(f.name, _plain(f.dataType)) for f in current.fields if f.name not in extra]
     expected = [(f.name, _plain(f.dataType)) for f in schema.fields]
     if found != expected:
@@ -99,11 +104,28 @@ def _create_batch_table(spark: SparkSession, target: str, schema: StructType) ->
     """Create a catalog table for micro-batches when it is missing; returns the folder it lies in."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     stream, batch = BATCH_COLUMNS
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {target} ({columns}, {stream} string, {batch} bigint) USING parquet PARTITIONED BY ({stream}, {batch})"
-    )
+    if not spark.catalog.tableExists(target):
+        # Partitions are found by their folders, not listed in the catalog, so that one change of
+        # the table's location replaces all of them at once (see replace_rows).
+        listed = "spark.sql.hive.manageFilesourcePartitions"
+        before = spark.conf.get(listed)
+        spark.conf.set(listed, "false")
+        try:
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {target} ({columns}, {stream} string, {batch} bigint)"
+                f" USING parquet PARTITIONED BY ({stream}, {batch})"
+            )
+        finally:
+            spark.conf.set(listed, before)
     _check_existing(spark, target, schema, extra=BATCH_COLUMNS)
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Location'").first()["data_type"]
+    if not set(BATCH_COLUMNS) <= set(open_table(spark, target).columns):
+        raise ValueError(f"table {target} was made by plain appends and has no batches that can be replaced")
+    return table_location(spark, target)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that a catalog table lies in."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
 
 def replace_batch(
@@ -118,25 +140,36 @@ def replace_batch(
     is the number of files; the work before the write keeps its own number of
     tasks.
 
-    A catalog table is created when missing, and a new partition is added to it
-    once its files are complete.  As each batch is written in a folder of its
-    own, several streams can write to one table at the same time.
+    A catalog table is created when missing.  As each batch is written in a
+    folder of its own, several streams can write to one table at the same time.
     """
     rows, spark = _conform(df, schema), df.sparkSession
     root = target.rstrip("/") if _is_path(target) else _create_batch_table(spark, target, schema)
     folder = f"{root}/stream_id={_partition_value(stream_id)}/batch_id={int(batch_id)}"
     (rows.repartition(files) if files else rows).write.mode("overwrite").parquet(folder)
-    if not _is_path(target):
-        values = f"stream_id = {_literal(stream_id)}, batch_id = {int(batch_id)}"
-        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS PARTITION ({values}) LOCATION {_literal(folder)}")
-        spark.catalog.refreshTable(target)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def replace_rows(table: str, read: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of all rows of a catalog table, at once.
+
+    ``read`` is the frame of the table that ``rows`` were computed from.  They
+    are written to a new folder beside the table's own, and only then does the
+    table point there, so a failure midway leaves it as it was, and so does a
+    writer that added files meanwhile, which is an error.  The former folder
+    stays, for queries that still read it; delete it when none does.
+    """
+    spark = rows.sparkSession
+    before, seen = table_location(spark, table), set(read.inputFiles())
+    folder = f"{re.sub(r'~[0-9a-f]{32}$', '', before.rstrip('/'))}~{uuid.uuid4().hex}"
+    batches = [name for name in BATCH_COLUMNS if name in read.columns]
+    rows.write.partitionBy(*batches).parquet(folder) if batches else rows.write.parquet(folder)
+    if set(open_table(spark, table).inputFiles()) != seen:
+        raise RuntimeError(f"table {table} was written to during the rewrite; it was left as it is")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def read_table(spark: SparkSession, target: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
     """Read a table back with exactly ``schema``'s columns, dropping batch partition columns."""
-    df = _read(spark, target, table_format)
+    df = open_table(spark, target, table_format)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
