@@ -70,11 +70,15 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
+def _whole(text):
+    return text if text == "-0" else int(text)
+
+
 def parse(text):
     if text is None:
         return ABSENT
     try:
-        return json.loads(text, object_pairs_hook=_no_duplicates, parse_constant=_reject_constant)
+        return json.loads(text, object_pairs_hook=_no_duplicates, parse_constant=_reject_constant, parse_float=str, parse_int=_whole)
     except (ValueError, RecursionError):
         return ABSENT
 

@@ -8,6 +8,7 @@ import documents as docs
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow.functions.json import END
 from tillflow.operators import transactions as tx
 from tillflow.operators.dedup import dedup_by_id
 from tillflow.operators.history import dead_letters, event_history, transaction_rows
@@ -377,3 +378,28 @@ def test_sales_per_store_day_keep_null_groups_and_unreadable_totals(spark):
     events = event_history(transaction_rows(tx.valid(tx.route_messages(frame(spark, [docs.message(n, p) for n, p in cases])))), NOW)
     got = {r["retailstoreid"]: (r["transactions"], r["sale_lines"], r["tender_total"], r["unreadable_totals"]) for r in store_day_sales(events).collect()}
     assert got == {None: (3, 3, Decimal("3.50"), 1), "9": (1, 1, Decimal("0.00"), 1)}
+
+
+def test_numbers_are_read_as_they_are_written(spark):
+    numbers = ["25.00", "0.10", "1e5", "-0", "12345678901234567890123456789012345678901234", "-1.50E+2", "7"]
+    tricky = 'a "quoted" \\ [1.0, 2e3] \\'  # made-up name that holds escapes and numbers
+    for number in numbers:
+
+        def change(doc):
+            doc["Transaction"]["RetailStoreID"] = "NUMBER"
+            doc["Transaction"]["OperatorID"]["-OperatorName"] = tricky
+            docs.request(doc)["TENDER_TOTAL"] = "NUMBER"
+            doc["Transaction"]["RetailTransaction"]["LineItem"][0]["Sale"]["Quantity"] = "NUMBER"
+
+        payload = docs.encode(docs.changed(change)).replace(b'"NUMBER"', number.encode())
+        (row,) = transaction_rows(tx.valid(tx.route_messages(frame(spark, [docs.message("m", payload)])))).collect()
+        assert (row["retailstoreid"], row["tender_total"], row["line_items"][0]["quantity"]) == (number,) * 3
+        assert row["operatorname"] == tricky
+    text = docs.encode(docs.document()).decode()
+    broken = [text.replace('"00042"', bad) for bad in ("1.", "01.5", "1.5.2", "+1.5", ".5", "1e", '1.5"x"')]
+    assert reasons(spark, broken) == ["malformed_json"] * len(broken)
+
+
+def test_text_after_a_document_is_an_error_even_if_it_looks_like_the_end_marker(spark):
+    text = docs.encode(docs.document()).decode()
+    assert reasons(spark, [f'{text},"{END}"', f"{text} {{}}", f"{text} \n"]) == ["malformed_json", "malformed_json", None]

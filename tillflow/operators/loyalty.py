@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.json import present, text_at, with_parsed
+from tillflow.functions.json import ROOT, present, text_at, with_parsed
 from tillflow.functions.keys import answer_key, lookup_key
 from tillflow.functions.text import now_column
 
@@ -59,8 +59,8 @@ def loyalty_values(doc: str = "loyalty_doc") -> list[Column]:
     all_before = F.lit(True)
     count = F.lit(0)
     for name in LOYALTY_FIELDS:
-        all_before = all_before & present(doc, "Loyalty", name)
-        columns.append(F.when(all_before, text_at(doc, "Loyalty", name)).otherwise(F.lit("")).alias(name))
+        all_before = all_before & present(doc, ROOT, "Loyalty", name)
+        columns.append(F.when(all_before, text_at(doc, ROOT, "Loyalty", name)).otherwise(F.lit("")).alias(name))
         count = count + all_before.cast("int")
     columns.append(count.alias("fields_set"))
     return columns
@@ -97,7 +97,7 @@ def _enriched_columns(now: dt.datetime | Column | None) -> list[Column]:
 
 def enrich_loyalty_constant(valid: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
     """Every valid row gets the fixed response; the parse folds into constants."""
-    with_doc = valid.select("*", F.try_parse_json(F.lit(CONSTANT_RESPONSE)).alias("loyalty_doc"))
+    with_doc = valid.select("*", F.try_parse_json(F.lit(f"[{CONSTANT_RESPONSE}]")).alias("loyalty_doc"))
     filled = with_doc.select(*valid.columns, *loyalty_values("loyalty_doc"))
     return filled.select(*valid.columns, *_enriched_columns(now))
 

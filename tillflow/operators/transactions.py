@@ -41,12 +41,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.json import at, is_object, let, present, text_at, variant_text, with_parsed
+from tillflow.functions.json import ROOT, at, is_object, let, present, text_at, variant_text, with_parsed
 from tillflow.functions.text import utf8_text
 
 RECEIPT_INDEX = 1
 
-TRANSACTION = ("Transaction",)
+TRANSACTION = (ROOT, "Transaction")
 LINE_ITEMS = (*TRANSACTION, "RetailTransaction", "LineItem")
 
 # Header fields read from T, in table order.
@@ -166,7 +166,7 @@ def reject_reason(doc: str = "doc", index: int = RECEIPT_INDEX) -> Column:
     ]
     items = line_item_objects(doc)
     return (
-        F.when(~is_object(doc), F.lit("malformed_json"))
+        F.when(~is_object(doc, ROOT), F.lit("malformed_json"))
         .when(~is_object(doc, *TRANSACTION), F.lit("missing_transaction"))
         .when(~is_object(doc, *receipt), F.lit("bad_receipt"))
         .when(~_all(fields_present), F.lit("missing_field"))
