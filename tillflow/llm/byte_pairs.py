@@ -27,9 +27,9 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 WORD_START = re.compile(r" (?=\S)")
 WIDTHS = (4, 8, 16, 32, 64, 128, 256, 512)  # longer pieces are merged one by one
 CELLS = 1 << 17  # of one matrix
-KNOWN_WORDS = 150_000  # encoded words a worker remembers
+KNOWN_WORDS = 60_000  # encoded words a worker remembers
 KNOWN_LENGTH = 40  # characters of the longest of them
-GROUP = 1 << 19  # characters of the texts encoded together, unless one text is longer
+GROUP = 1 << 18  # characters of the texts encoded together, unless one text is longer
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -38,14 +38,15 @@ class PairTable:
 
     SHIFT, MIX = 17, np.uint64(0x9E3779B97F4A7C15)
 
-    def __init__(self, pairs: dict[tuple[int, int], int]):
+    def __init__(self, pairs: np.ndarray):
+        """From rows of left id, right id and merged id."""
         bits = max(4, (2 * len(pairs)).bit_length())
         self.down = np.uint64(64 - bits)
         self.mask = (1 << bits) - 1
         self.keys = np.full(1 << bits, -1, np.int64)
         self.values = np.full(1 << bits, NO_PAIR, np.int32)
-        left, right = np.array(list(pairs), np.int64).reshape(-1, 2).T
-        keys, values = (left << self.SHIFT) | right, np.fromiter(pairs.values(), np.int32, len(pairs))
+        left, right, values = pairs.reshape(-1, 3).T
+        keys = (left.astype(np.int64) << self.SHIFT) | right
         slots = self._slots(keys)
         while len(keys):
             free = self.keys[slots] == -1
@@ -82,14 +83,13 @@ class Vocabulary:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.table = PairTable(
-            {
-                (ranks[token[:i]], ranks[token[i:]]): rank
-                for token, rank in ranks.items()
-                for i in range(1, len(token))
-                if token[:i] in ranks and token[i:] in ranks
-            }
+        pairs = (
+            (ranks[token[:i]], ranks[token[i:]], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
         )
+        self.table = PairTable(np.fromiter(pairs, np.dtype((np.int32, 3))))
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
 

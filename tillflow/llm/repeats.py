@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from tillflow.llm.anchors import LENGTH, anchor_runs
 from tillflow.session import run_folder
 
-BLOCK_BYTES = 8 << 20  # of text whose suffixes a task sorts at a time
+BLOCK_BYTES = 2 << 20  # of text whose suffixes a task sorts at a time; that takes about 50 times as much memory
 PERIOD = 32
 # A difference cover of PERIOD: any two places have a common shift under PERIOD
 # that takes both to sampled places.  0 to 5 and the multiples of 6 are one.
