@@ -401,6 +401,7 @@ def test_batch_jobs(spark, tables):
     events = [model.event_row(m) for m in tables["valid"]]
     check(q.loyalty_batch_job(spark, tables["dir"]), events)
     check(q.append_event_history(spark, tables["dir"]), events)
+    check(q.append_tier_history(spark, tables["dir"]), [model.enrich(m) for m in tables["valid"]])
     check(q.append_dead_letters(spark, tables["dir"]), [model.dead_letter_row(m) for m in tables["routed"] if m["reason"]])
     chosen = model.latest(tables["responses"])
     keyed = [model.enrich(m, chosen, keyed=True) for m in tables["valid"]]
@@ -677,3 +678,28 @@ def test_member_value_scores(spark, tables):
             row[score] = 1 + 5 * lower // len(values)
         want.append(row)
     check(q.member_value_scores(spark, tables["dir"]), want)
+
+
+def test_document_layout_inventory(spark, tables):
+    def walk(value, path):
+        kind = {dict: "object", list: "array", bool: "boolean", type(None): "null", int: "number"}.get(type(value), "string")
+        inner = [(v, f"{path}.{k}") for k, v in value.items()] if kind == "object" else [(v, f"{path}[]") for v in value] if kind == "array" else []
+        return [(path, kind)] + [found for v, p in inner for found in walk(v, p)]
+
+    documents, occurrences = Counter(), Counter()
+    for m in tables["routed"]:
+        if m["doc"] is not model.ABSENT:
+            found = [(*value, m["publish_time"].date()) for value in walk(m["doc"], "$")]
+            occurrences.update(found)
+            documents.update(set(found))
+    want = [dict(path=k[0], type=k[1], publish_day=k[2], documents=n, occurrences=occurrences[k]) for k, n in documents.items()]
+    check(q.document_layout_inventory(spark, tables["dir"]), want)
+
+
+def test_backfill_handover_job(spark, tables):
+    got = [r.asDict(recursive=True) for r in q.backfill_handover_job(spark, tables["dir"]).collect()]
+    columns = [c for c in got[0] if c != "processedTime"]
+    assert bag(got, columns) == bag([model.event_row(m) for m in tables["valid"]], columns)
+    # What the backfill booked carries its time, and only that.
+    booked = model.dedup([m for m in model.envelope(tables["messages"]) if m["publish_time"] < dt.datetime(2026, 3, 15)])
+    assert sum(_norm(r["processedTime"]) == model.NOW for r in got) == sum(model.route(m)["reason"] is None for m in booked)

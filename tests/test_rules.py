@@ -13,6 +13,7 @@ from tillflow.operators import transactions as tx
 from tillflow.operators.dedup import dedup_by_id
 from tillflow.operators.history import dead_letters, event_history, transaction_rows
 from tillflow.operators.loyalty import LOYALTY_FIELDS, enrich_loyalty_constant, enrich_loyalty_keyed, prepare_responses
+from tillflow.plans.layouts import document_layout_inventory
 
 NOW = dt.datetime(2026, 4, 1)
 
@@ -403,3 +404,14 @@ def test_numbers_are_read_as_they_are_written(spark):
 def test_text_after_a_document_is_an_error_even_if_it_looks_like_the_end_marker(spark):
     text = docs.encode(docs.document()).decode()
     assert reasons(spark, [f'{text},"{END}"', f"{text} {{}}", f"{text} \n"]) == ["malformed_json", "malformed_json", None]
+
+
+def test_layout_inventory_counts_every_value(spark):
+    payloads = ['{"a": [1, 2.5, {"b": null}], "a.b": true, "": {}}', "[[], \"x\"]", "{broken", '{"a": {"b": false}}']
+    rows = [docs.message(f"m{i}", payload) for i, payload in enumerate(payloads)]
+    found = {(r["path"], r["type"]): (r["documents"], r["occurrences"]) for r in document_layout_inventory(frame(spark, rows)).collect()}
+    assert found == {
+        ("$", "object"): (2, 2), ("$", "array"): (1, 1), ("$.a", "array"): (1, 1), ("$.a", "object"): (1, 1), ("$.a[]", "number"): (1, 2),
+        ("$.a[]", "object"): (1, 1), ("$.a[].b", "null"): (1, 1), ("$.a.b", "boolean"): (2, 2), ("$.", "object"): (1, 1),
+        ("$[]", "array"): (1, 1), ("$[]", "string"): (1, 1),
+    }

@@ -217,6 +217,8 @@ def test_event_time_stream_dedup_forgets_old_ids(spark, tmp_path):
     write_batch(str(source), "b2.parquet", [("x1", 5 * minute, {"id": "x"}, b"{}"), ("y0", 40 * minute, {"id": "y"}, b"{}")])
     write_batch(str(source), "b3.parquet", [("x2", 45 * minute, {"id": "x"}, b"{}")])
     write_batch(str(source), "b4.parquet", [("x3", 50 * minute, {"id": "x"}, b"{}")])
+    for i in range(1, 5):  # files are read in order of their times, which may be equal when written at once
+        os.utime(source / f"b{i}.parquet", (i, i))
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
     stream = dedup_by_event_time(message_stream(spark, str(source), max_files_per_trigger=1)).select("message_id")
     _sink(stream, out, checkpoint)

@@ -30,7 +30,7 @@ from tillflow.operators.loyalty import (
     prepare_responses,
 )
 from tillflow.operators import transactions as tx
-from tillflow.plans import members, reports, sales
+from tillflow.plans import layouts, members, reports, sales
 from tillflow.plans.batch import Targets, route_and_dedup, run_batch_job, tier_rows
 from tillflow.plans.upkeep import maintain_event_history, recover_rejected_sales
 from tillflow.schemas import (
@@ -52,6 +52,7 @@ from tillflow.sources.files import document_files as files_to_messages
 from tillflow.sources.messages import message_stream as open_message_stream
 from tillflow.sources.messages import read_message_table, to_envelope
 from tillflow.streaming.answers import AnswerWindow, answer_stream, send_tick, start_answered_tiers
+from tillflow.streaming.handover import save_seen, start_after_backfill
 from tillflow.streaming.job import PipelineConfig, open_source, run_pipeline, start_pipeline
 
 # These queries stamp their rows with one fixed time, so that results can be compared.
@@ -229,6 +230,10 @@ def barcode_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.barcode_collisions(_of_survivors(spark, data_dir, reports.carried_barcodes))
 
 
+def document_layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layouts.document_layout_inventory(dedup_by_id(messages(spark, data_dir)))
+
+
 def voided_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.voided_sales_audit(_of_survivors(spark, data_dir, sales.booked_amounts))
 
@@ -464,6 +469,23 @@ def broker_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, config.targets.event_history, EVENT_HISTORY)
 
 
+def backfill_handover_job(
+    spark: SparkSession,
+    data_dir: str,
+    cut_over: dt.datetime = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc),
+    overlap: dt.timedelta = dt.timedelta(days=1),
+) -> DataFrame:
+    """The batch job up to ``cut_over``, then the continuous job from ``overlap`` before it on; event history read back."""
+    config = _config(spark, "backfill_handover_job", data_dir, "pos_messages", "messages", "pos")
+    seen = f"{_new_database(spark, 'backfill_handover_seen')}.seen"
+    before = messages(spark, data_dir).where(F.col("publish_time") < F.lit(cut_over))
+    run_batch_job(before, config.targets, NOW, run_id="backfill")
+    save_seen(before, seen)
+    stream = open_source(spark, config).where(F.col("publish_time") >= F.lit(cut_over - overlap))
+    _run_stream(start_after_backfill(spark, stream, seen, config, available_now=True))
+    return read_table(spark, config.targets.event_history, EVENT_HISTORY)
+
+
 def loyalty_answer_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous job with loyalty answers as a second live stream; tier history read back.
 
