@@ -703,3 +703,22 @@ def test_backfill_handover_job(spark, tables):
     # What the backfill booked carries its time, and only that.
     booked = model.dedup([m for m in model.envelope(tables["messages"]) if m["publish_time"] < dt.datetime(2026, 3, 15)])
     assert sum(_norm(r["processedTime"]) == model.NOW for r in got) == sum(model.route(m)["reason"] is None for m in booked)
+
+
+def test_member_retention_cohorts(spark, tables):
+    chosen = model.latest(tables["responses"])
+    weeks = defaultdict(lambda: defaultdict(Decimal))
+    for m in tables["valid"]:
+        party, day = model.enrich(m, chosen, keyed=True)["party_id"], model.iso_date(model.header(m)["businessdaydate"])
+        if party and day:
+            weeks[party][day - dt.timedelta(days=day.weekday())] += model.money(model.payment(m)["tender_total"]) or 0
+    active, spend = Counter(), defaultdict(Decimal)
+    for bought in weeks.values():
+        for week, amount in bought.items():
+            key = min(bought), (week - min(bought)).days // 7
+            active[key] += 1
+            spend[key] += amount
+    want = [
+        dict(cohort_week=c, weeks_later=n, members=active[c, 0], active=a, retention=a / active[c, 0], spend=spend[c, n]) for (c, n), a in active.items()
+    ]
+    check(q.member_retention_cohorts(spark, tables["dir"]), want)

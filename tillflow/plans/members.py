@@ -6,7 +6,7 @@ businessdaydate and tender_total, all as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import iso_date, money
@@ -42,3 +42,29 @@ def member_value_scores(purchases: DataFrame) -> DataFrame:
         ranks = rows_below(members, value).select(F.col(value).alias("_value"), (1 + F.floor(5 * F.col("below") / F.lit(parties))).cast("int").alias(score))
         scored = scored.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
     return scored.select("party_id", *SCORES, *SCORES.values())
+
+
+def member_retention_cohorts(purchases: DataFrame) -> DataFrame:
+    """How many of each week's new members buy again in later weeks, and what they spend then.
+
+    Weeks begin on Monday; a member belongs to the week of their first business
+    day.  Purchases without a party_id or a readable business day are left out,
+    and weeks in which nobody of a cohort bought have no row.  Purchases are
+    summed per member and week first, so only a member's weeks are compared.
+    """
+    day = iso_date("businessdaydate")
+    weekly = (
+        purchases.where("party_id <> ''")
+        .select("party_id", F.date_sub(day, F.weekday(day)).alias("week"), money("tender_total").alias("amount"))
+        .where("week is not null")
+        .groupBy("party_id", "week")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    )
+    cohorts = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("party_id")))
+    bought = cohorts.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("amount").cast(MONEY_TYPE).alias("spend")
+    )
+    members = F.max("active").over(Window.partitionBy("cohort_week"))  # all of them buy in the first week
+    return bought.withColumn("members", members).select(
+        "cohort_week", "weeks_later", "members", "active", (F.col("active") / F.col("members")).alias("retention"), "spend"
+    )

@@ -282,9 +282,17 @@ def member_tier_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.member_tier_timeline(responses(spark, data_dir))
 
 
-def member_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _member_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = _transactions(spark, data_dir, "businessdaydate", "tender_total")
-    return members.member_value_scores(enrich_loyalty_keyed(purchases, prepare_responses(responses(spark, data_dir)), NOW))
+    return enrich_loyalty_keyed(purchases, prepare_responses(responses(spark, data_dir)), NOW)
+
+
+def member_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return members.member_value_scores(_member_purchases(spark, data_dir))
+
+
+def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return members.member_retention_cohorts(_member_purchases(spark, data_dir))
 
 
 def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
