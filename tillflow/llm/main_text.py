@@ -193,18 +193,29 @@ def _misleading(lines: list[Line]) -> frozenset[str]:
     return frozenset(wrong | holding_most(others).keys())
 
 
+class Block(NamedTuple):
+    text: str
+    weight: int
+    heading: bool
+    article: bool
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, in page order, one per line; empty for NULL or a page without any.
 
     Menus, adverts, forms and other parts around the text are left out, by tag
-    or by name; a form or a name that holds most of the text is not.  If the
-    page marks an article, every other block in it is kept, and none outside.
-
-    Elsewhere a line's weight is its text outside links.  The sums over WINDOW
-    lines rise from zero where a body of text begins (surge) and return to zero
-    where it ends (dive); menus, comments and the like end it too.  Everything
-    is kept from the first body to the last whose sums reach SURGE or, on pages
-    with less text, the page's highest, and so are headings right before it.
+    or by name; a form or a name that holds most of the text is not.
+
+    A line's weight is its text, outside links if no article is marked there.
+    The sums over WINDOW lines rise from zero where a body of text begins
+    (surge) and return to zero where it ends (dive); menus, comments and the
+    borders of a marked article end it too.  Only bodies whose sums reach SURGE
+    count or, on pages with less text, the page's highest.
+
+    If the bodies in marked articles outweigh each one elsewhere, the text
+    reaches to the articles' borders, so that their short blocks stay.
+    Otherwise it reaches from the first body to the last, with headings right
+    before it.
     """
     page = Lines()
     page.feed(html or "")
@@ -214,25 +225,33 @@ def main_text(html: str | None) -> str:
     inside = [line for line in lines if line.article]
     weight, all_weight = (sum(free for line in part for _, free, _ in line.pieces) for part in (inside, lines))
     marked = 2 * weight > all_weight or any(text.strip() and not names for line in inside for text, _, names in line.pieces)
-    if marked:
-        lines = inside
-    wrong = _misleading(lines)
-    blocks: list[tuple[str, int, bool]] = []
+    wrong = _misleading(inside if marked else lines)
+    blocks: list[Block] = []
+    gap = [Block("", 0, False, False)] * WINDOW
     for line in lines:
         pieces = [(text, free) for text, free, names in line.pieces if names <= wrong]
         text = " ".join("".join(text for text, _ in pieces).split())
+        article = marked and line.article
         if text:
-            blocks.append((text, sum(free for _, free in pieces), line.heading))
+            if blocks and blocks[-1].article != article:
+                blocks += gap
+            blocks.append(Block(text, len(text) if article else sum(free for _, free in pieces), line.heading, article))
         elif pieces and not line.frame <= wrong:
-            blocks += [("", 0, False)] * WINDOW
-    first, last = (0, len(blocks)) if marked else _bounds([free for _, free, _ in blocks])
-    while 0 < first < last and blocks[first - 1][2]:
+            blocks += gap
+    bodies = _bodies([block.weight for block in blocks])
+    if not bodies:
+        return ""
+    sizes = [(blocks[start].article, sum(block.weight for block in blocks[start:end])) for start, end in bodies]
+    if sum(size for article, size in sizes if article) >= max((size for article, size in sizes if not article), default=1):
+        return "\n".join(block.text for block in blocks if block.article)
+    first, last = bodies[0][0], bodies[-1][1]
+    while first and blocks[first - 1].heading:
         first -= 1
-    return "\n".join(text for text, _, _ in blocks[first:last] if text)
+    return "\n".join(block.text for block in blocks[first:last] if block.text)
 
 
-def _bounds(weights: list[int]) -> tuple[int, int]:
-    """Where the first body of text begins and the last one ends."""
+def _bodies(weights: list[int]) -> list[tuple[int, int]]:
+    """Where each body of text begins and ends."""
     sums = [sum(weights[max(0, i) : i + WINDOW]) for i in range(1 - WINDOW, len(weights))]
     enough = min(SURGE, max(sums, default=0))
     bodies = []
@@ -244,7 +263,7 @@ def _bounds(weights: list[int]) -> tuple[int, int]:
         if end > start and max(sums[start:end]) >= enough:
             bodies.append((start, end + 1 - WINDOW))  # window i covers lines from i + 1 - WINDOW to i
         start = end + 1
-    return (bodies[0][0], bodies[-1][1]) if bodies else (0, 0)
+    return bodies
 
 
 @F.pandas_udf(StringType())
