@@ -27,6 +27,12 @@ def money(text: Column | str) -> Column:
     return F.when(col.rlike(MONEY_PATTERN), col.try_cast("decimal(28,2)"))
 
 
+def number(text: Column | str, precision: int, scale: int) -> Column:
+    """A text as a decimal if it is digits with an optional '-' and at most ``scale`` decimals, and fits, else NULL."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(col.rlike(rf"^-?[0-9]+(\.[0-9]{{0,{scale}}})?\z"), col.try_cast(f"decimal({precision},{scale})"))
+
+
 def iso_date(text: Column | str) -> Column:
     """A text as a date when it is a real date written exactly as yyyy-MM-dd, else NULL."""
     col = F.col(text) if isinstance(text, str) else text

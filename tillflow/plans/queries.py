@@ -30,7 +30,7 @@ from tillflow.operators.loyalty import (
     prepare_responses,
 )
 from tillflow.operators import transactions as tx
-from tillflow.plans import layouts, members, reports, sales
+from tillflow.plans import layouts, members, reports, sales, warehouse
 from tillflow.plans.batch import Targets, route_and_dedup, run_batch_job, tier_rows
 from tillflow.plans.upkeep import maintain_event_history, recover_rejected_sales
 from tillflow.schemas import (
@@ -305,9 +305,13 @@ def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 # dedup shuffle), so what these queries return is what the jobs write.
 
 
-def event_history(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+def _events_of(messages: DataFrame, now: dt.datetime = NOW) -> DataFrame:
     columns = [*tx.HEADER_PATHS, *tx.RECEIPT_PATHS, "line_items"]
-    return event_rows(tx.valid(route_and_dedup(messages(spark, data_dir), columns=columns)), now)
+    return event_rows(tx.valid(route_and_dedup(messages, columns=columns)), now)
+
+
+def event_history(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    return _events_of(messages(spark, data_dir), now)
 
 
 def tier_history(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
@@ -331,6 +335,13 @@ def store_day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.store_day_sales(event_history(spark, data_dir))
 
 
+def company_revenue_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the message stream, the second deployment's records and the drop folder together."""
+    records = records_to_envelope(read_broker_records(spark, _table(data_dir, "stream_records")))
+    events = event_history(spark, data_dir).unionByName(_events_of(records)).unionByName(_events_of(document_files(spark, data_dir)))
+    return warehouse.company_revenue_statement(events)
+
+
 def tender_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tender_mix(event_history(spark, data_dir))
 
@@ -433,6 +444,13 @@ def event_history_maintenance_job(spark: SparkSession, data_dir: str) -> DataFra
     return read_table(spark, table, EVENT_HISTORY)
 
 
+def sales_warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fact and dimension tables of the sale lines, in a database of their own; the facts read back."""
+    database = _new_database(spark, "sales_warehouse_build_job")
+    warehouse.build_sales_warehouse(event_history(spark, data_dir), database)
+    return spark.table(f"{database}.{warehouse.FACTS}")
+
+
 def rejected_sales_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job, then the sales that its dead letters hold booked into the history tables; these rows read back."""
     targets = Targets.in_database(_new_database(spark, "rejected_sales_recovery"))
