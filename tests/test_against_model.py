@@ -568,6 +568,38 @@ def test_member_tier_timeline(spark, tables):
     check(q.member_tier_timeline(spark, tables["dir"]), want)
 
 
+def test_tier_change_effect(spark, tables):
+    week = dt.timedelta(days=7)
+    moments = defaultdict(dict)
+    for r in tables["responses"]:
+        values, _ = model.loyalty_fields(r["response"])
+        member, tier = values["loyalty_acct_id"], (values["loyalty_member_current_tier"] or "").strip(" ").lower()
+        if member and tier:
+            at = model.naive_utc(r["response_time"])
+            moments[member][at] = max(tier, moments[member].get(at, ""))
+    bought = defaultdict(list)
+    chosen = model.latest(tables["responses"])
+    for m in tables["valid"]:
+        amount = model.money(model.payment(m)["tender_total"])
+        bought[model.enrich(m, chosen, keyed=True)["loyalty_acct_id"]].append((model.naive_utc(m["publish_time"]), amount or 0))
+    times = [model.naive_utc(m["publish_time"]) for m in tables["messages"]]
+    want = defaultdict(lambda: [0, set(), 0, 0, Decimal("0.00"), Decimal("0.00")])
+    for member, tiers in moments.items():
+        ordered = sorted(tiers.items())
+        for (_, before), (at, tier) in zip(ordered, ordered[1:]):
+            if tier != before and min(times) + week <= at <= max(times) - week:
+                sums = want[before, tier]
+                sums[0] += 1
+                sums[1].add(member)
+                for side, (start, end) in enumerate(((at - week, at), (at, at + week))):
+                    amounts = [amount for time, amount in bought[member] if start <= time < end]
+                    sums[2 + side] += len(amounts)
+                    sums[4 + side] += sum(amounts)
+    names = ("changes", "members", "purchases_before", "purchases_after", "spend_before", "spend_after")
+    rows = [dict(previous_tier=a, tier=b, **dict(zip(names, (n, len(who), *rest)))) for (a, b), (n, who, *rest) in want.items()]
+    check(q.tier_change_effect(spark, tables["dir"]), rows)
+
+
 def _kept_items(m):
     """The elements of LineItem that ``model.lines`` keeps."""
     items = model.get(m["doc"], "Transaction", "RetailTransaction", "LineItem")

@@ -68,3 +68,39 @@ def member_retention_cohorts(purchases: DataFrame) -> DataFrame:
     return bought.withColumn("members", members).select(
         "cohort_week", "weeks_later", "members", "active", (F.col("active") / F.col("members")).alias("retention"), "spend"
     )
+
+
+def tier_change_effect(timeline: DataFrame, purchases: DataFrame, messages: DataFrame, days: int = 7) -> DataFrame:
+    """Members' purchases and spend in the ``days`` before and after they changed from one tier to another.
+
+    ``timeline`` has the periods of ``member_tier_timeline`` by loyalty_acct_id,
+    and ``purchases`` a loyalty_acct_id, publish_time and tender_total.  Changes
+    nearer than that to the first or last publish_time of ``messages`` are left
+    out, as part of their time is unknown.  Purchases meet only changes of
+    the same account in neighbouring stretches of that many days.
+    """
+    span = days * 86_400_000_000
+    at = F.unix_micros("publish_time")
+    first, last = (messages.select(edge(at)).scalar() for edge in (F.min, F.max))
+    changes = (
+        timeline.where("previous_tier is not null")
+        .withColumn("changed", F.unix_micros("valid_from"))
+        .where((F.col("changed") >= first + span) & (F.col("changed") <= last - span))
+        .withColumn("stretch", F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda i: F.floor(F.col("changed") / span) + i)))
+    )
+    bought = purchases.where("loyalty_acct_id <> ''").select(
+        "loyalty_acct_id", F.floor(at / span).alias("stretch"), at.alias("at"), money("tender_total").alias("amount")
+    )
+    before = (F.col("at") < F.col("changed")) & (F.col("at") >= F.col("changed") - span)
+    after = (F.col("at") >= F.col("changed")) & (F.col("at") < F.col("changed") + span)
+    sides = {"before": before, "after": after}
+    effects = changes.join(bought, ["loyalty_acct_id", "stretch"], "left").groupBy("loyalty_acct_id", "changed", "previous_tier", "tier").agg(
+        *[F.count_if(side).alias(f"purchases_{name}") for name, side in sides.items()],
+        *[F.sum(F.when(side, F.col("amount"))).alias(f"spend_{name}") for name, side in sides.items()],
+    )
+    return effects.groupBy("previous_tier", "tier").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_distinct("loyalty_acct_id").alias("members"),
+        *[F.sum(f"purchases_{name}").alias(f"purchases_{name}") for name in sides],
+        *[F.coalesce(F.sum(f"spend_{name}"), F.lit(0)).cast(MONEY_TYPE).alias(f"spend_{name}") for name in sides],
+    )

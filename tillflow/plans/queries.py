@@ -295,6 +295,11 @@ def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.member_retention_cohorts(_member_purchases(spark, data_dir))
 
 
+def tier_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    timeline = reports.member_tier_timeline(responses(spark, data_dir), "loyalty_acct_id")
+    return members.tier_change_effect(timeline, _member_purchases(spark, data_dir), messages(spark, data_dir))
+
+
 def tier_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tier_movements(tier_history_keyed(spark, data_dir))
 

@@ -307,14 +307,14 @@ def unmatched_transactions(transactions: DataFrame, responses: DataFrame) -> Dat
     )
 
 
-def _reported_tiers(responses: DataFrame) -> DataFrame:
-    """Every response row that names both a party and its current tier."""
+def _reported_tiers(responses: DataFrame, member: str = "party_id") -> DataFrame:
+    """Every response row that names both a member, by this field, and its current tier."""
     parsed = with_parsed(responses, F.col("response"), "loyalty_doc").select(
         "barcode", "response_time", *loyalty_values("loyalty_doc")
     )
     return parsed.where(
-        F.col("party_id").isNotNull()
-        & (F.col("party_id") != "")
+        F.col(member).isNotNull()
+        & (F.col(member) != "")
         & F.col("loyalty_member_current_tier").isNotNull()
         & (F.col("loyalty_member_current_tier") != "")
     )
@@ -338,29 +338,30 @@ def member_current_tier(responses: DataFrame) -> DataFrame:
     )
 
 
-def member_tier_timeline(responses: DataFrame) -> DataFrame:
+def member_tier_timeline(responses: DataFrame, member: str = "party_id") -> DataFrame:
     """Each party's periods in one tier, from the response that first reports it to the next period's start.
 
     Tiers are compared in lower case without outer spaces; of several at one
     moment the greatest counts.  Repeats within a day are dropped per party
     and day first, so the answers of a very busy party are never ordered in
-    one task, only its days and changes are.
+    one task, only its days and changes are.  ``member`` is the field that
+    tells parties apart.
     """
     tier = F.lower(F.trim("loyalty_member_current_tier"))
     moments = (
-        _reported_tiers(responses)
-        .select("party_id", "response_time", tier.alias("tier"))
+        _reported_tiers(responses, member)
+        .select(member, "response_time", tier.alias("tier"))
         .where("tier <> ''")
-        .groupBy("party_id", "response_time")
+        .groupBy(member, "response_time")
         .agg(F.max("tier").alias("tier"))
         .withColumn("day", utc_date("response_time"))
     )
-    within_day = Window.partitionBy("party_id", "day").orderBy("response_time")
-    per_party = Window.partitionBy("party_id").orderBy("response_time")
+    within_day = Window.partitionBy(member, "day").orderBy("response_time")
+    per_party = Window.partitionBy(member).orderBy("response_time")
     changes = moments.withColumn("before", F.lag("tier").over(within_day)).where("before is null or before <> tier")
     periods = changes.withColumn("previous_tier", F.lag("tier").over(per_party)).where("previous_tier is null or previous_tier <> tier")
     return periods.select(
-        "party_id",
+        member,
         "tier",
         F.col("response_time").alias("valid_from"),
         F.lead("response_time").over(per_party).alias("valid_to"),
