@@ -20,7 +20,7 @@ from tillflow.session import run_folder
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, as all without text do."""
     return keep_good(docs, learn_cutoffs(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
@@ -54,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, as little-endian unsigned 32-bit integers, and their number."""
+    """Each document's token ids, as little-endian unsigned 32-bit integers, and their number; none for a NULL or empty text."""
     to_ids, _ = codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return docs.select("doc_id", "lang", "source", to_ids("text").alias("token_ids")).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
