@@ -10,6 +10,7 @@ from tillflow.sources.broker import (
 )
 from tillflow.sources.files import document_file_stream, document_files, read_document_files
 from tillflow.sources.messages import message_stream, read_message_table, to_envelope
+from tillflow.sources.tables import watched_files
 
 __all__ = [
     "broker_record_stream",
@@ -24,4 +25,5 @@ __all__ = [
     "read_message_table",
     "records_to_envelope",
     "to_envelope",
+    "watched_files",
 ]
